@@ -40,9 +40,14 @@ def parse_ngram_lines_strict(lines: DataFrame) -> DataFrame:
 
 def ngram_line_quarantine(lines: DataFrame) -> DataFrame:
     """Unreadable lines with the reason: 'too_few_fields' or 'bad_count'."""
-    p = parse_lines(lines).where(~F.col("good"))
-    return p.select("shard", "member", "line",
-                    ng.bad_reason(F.col("n_fields"), F.col("match_count")).alias("reason"))
+    return quarantined(parse_lines(lines))
+
+
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """The bad lines of :func:`parse_lines` output, with their reason."""
+    return parsed.where(~F.col("good")).select(
+        "shard", "member", "line",
+        ng.bad_reason(F.col("n_fields"), F.col("match_count")).alias("reason"))
 
 
 def bigram_counts(parsed: DataFrame) -> DataFrame:

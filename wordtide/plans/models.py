@@ -70,10 +70,7 @@ def build_model(lines: DataFrame, model_path: str, quarantine_path: str) -> None
     are checkpointed so that the two outputs share one parse."""
     checkpoint_root(lines.sparkSession)
     parsed = bg.parse_lines(lines).checkpoint()
-    (parsed.where(~F.col("good"))
-     .select("shard", "member", "line",
-             F.when(F.col("n_fields") < 4, "too_few_fields").otherwise("bad_count").alias("reason"))
-     .write.mode("overwrite").parquet(quarantine_path))
+    bg.quarantined(parsed).write.mode("overwrite").parquet(quarantine_path)
     store.write_model(bg.bigram_counts(parsed.where("good")), model_path)
 
 

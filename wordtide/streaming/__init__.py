@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming jobs over the status feed and the corpus."""

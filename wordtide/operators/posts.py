@@ -11,9 +11,14 @@ LATENESS_S = 600
 
 
 def unique_statuses(statuses: DataFrame) -> DataFrame:
-    """One row per status_id. Re-delivered statuses are identical copies, so
-    any copy serves; the aggregate is combined map-side before the shuffle."""
-    return statuses.dropDuplicates(["status_id"])
+    """One row per status_id.
+
+    Re-delivered statuses are identical copies, so removing repeated rows of
+    the (already projected) columns keeps one copy per status_id. A plain
+    ``distinct`` plans as a hash aggregate combined map-side, where keeping
+    the first row per id would need a sort-based aggregate.
+    """
+    return statuses.distinct()
 
 
 def on_time(statuses: DataFrame, lateness_s: int = LATENESS_S) -> DataFrame:
@@ -70,13 +75,13 @@ def tag_occurrences(statuses: DataFrame, time_col: str = "created_at") -> DataFr
     projection and after dropping untagged posts, so the shuffle only moves
     tagged posts' few columns.
     """
-    posts = statuses.select(
-        "status_id",
-        F.col(time_col).alias("ts"),
-        F.col("user.screen_name").alias("author"),
+    raw = statuses.select(
+        "status_id", F.col(time_col).alias("ts"), F.col("user.screen_name").alias("author"), "text",
+    ).where(F.size(tk.hashtags("text")) > 0)
+    posts = unique_statuses(raw).select(
+        "status_id", "ts", "author",
         tk.hashtags("text").alias("tags"),
-        tk.joined(tk.mentions("text")).alias("mentions"),
-    ).where(F.size("tags") > 0)
-    return unique_statuses(posts).select(
+        tk.joined(tk.mentions("text")).alias("mentions"))
+    return posts.select(
         "status_id", F.posexplode("tags").alias("pos", "tag"), "ts", "author", "mentions"
     ).select("status_id", F.col("pos").cast("int").alias("pos"), "ts", "tag", "author", "mentions")

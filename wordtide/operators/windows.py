@@ -68,18 +68,19 @@ def windowed_details(occ: DataFrame, length_s: int, slide_s: int = SLIDE_S) -> D
 
 
 def details_for(keys: DataFrame, details: DataFrame, length_s: int,
-                slide_s: int = SLIDE_S) -> DataFrame:
+                slide_s: int = SLIDE_S, carry: tuple = ()) -> DataFrame:
     """Attach authors and mentions over ``length_s`` to chosen (window_end, tag) keys.
 
     Only the chosen keys fan out to their panes, so details are gathered for
-    winners alone instead of for every tag of every window.
+    winners alone instead of for every tag of every window. Columns named in
+    ``carry`` ride along with the keys, so no join back is needed.
     """
-    wanted = keys.select("window_end", "tag",
+    wanted = keys.select("window_end", "tag", *carry,
                          F.explode(P.panes_of_window("window_end", length_s, slide_s)).alias("pane"))
     return (wanted.join(details.select("pane", "tag", "authors", "mentions"), ["pane", "tag"])
-            .groupBy("window_end", "tag")
+            .groupBy("window_end", "tag", *carry)
             .agg(F.collect_list(F.struct("pane", "authors", "mentions")).alias("parts"))
-            .select("window_end", "tag", *_concat_panes()))
+            .select("window_end", "tag", *carry, *_concat_panes()))
 
 
 def top_n(summary: DataFrame, n: int = 5, partition: tuple = ("window_end",)) -> DataFrame:
@@ -100,8 +101,6 @@ def ranked_report(occ: DataFrame, rank_length_s: int, detail_length_s: int,
     details = pane_details(occ, slide_s)
     counts = counts_from_panes(details.select("pane", "tag", "n"), rank_length_s, slide_s)
     winners = top_n(counts, n)
-    with_details = details_for(winners.select("window_end", "tag"), details,
-                               detail_length_s, slide_s)
-    return (winners.join(with_details, ["window_end", "tag"])
-            .select("window_end", F.col("rank").cast("int").alias("rank"), "tag",
-                    F.col("n").cast("long").alias("n"), "authors", "mentions"))
+    ranked = details_for(winners, details, detail_length_s, slide_s, carry=("rank", "n"))
+    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "tag",
+                         F.col("n").cast("long").alias("n"), "authors", "mentions")

@@ -36,6 +36,8 @@ def test_zip_scan_round_trip(spark, tmp_path):
     want = sorted((s, m, l.decode("utf-8", errors="replace"))
                   for s, ms in members.items() for m, ls in ms.items() for l in ls)
     assert got == want
+    ranged = archives.scan_zip_lines(spark, str(tmp_path), first=0, last=5).collect()
+    assert {r.shard for r in ranged} == {3}
 
 
 def test_tab_objects_keep_quotes_and_empty_lines(spark, tmp_path):

@@ -17,7 +17,7 @@ Uniform sampling is the same table with every weight set to 1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.draws import draw
@@ -96,6 +96,31 @@ def next_step(frontier: DataFrame, stats: DataFrame, cells: DataFrame, seed: int
     return chosen.select("walk_id", (F.col("step") + 1).alias("step"), F.col("w2").alias("word"), *extra)
 
 
+def with_next_stats(cells: DataFrame, stats: DataFrame) -> DataFrame:
+    """Cells that also carry the drawing parameters (total, width) of their
+    next word, null when the next word has no usable edge. A walk that takes
+    such a cell already knows how to draw its following step, so each round
+    needs a single join."""
+    nxt = stats.select(F.col("w1").alias("w2"), F.col("total").alias("next_total"),
+                       F.col("width").alias("next_width"))
+    return cells.join(nxt, "w2", "left")
+
+
+def advance(frontier: DataFrame, cells: DataFrame, seed: int = 42) -> DataFrame:
+    """One round for walks that carry their word's (total, width): draw, look
+    the draw up in the word's cell, and carry the next word's parameters."""
+    h = draw("walk_id", "step", seed)
+    located = (frontier.withColumn("x", F.pmod(h, F.col("total")))
+               .withColumn("cell", F.floor(F.col("x") / F.col("width")).cast("long")))
+    chosen = (located.join(cells, (located["word"] == cells["w1"]) & (located["cell"] == cells["cell"]))
+              .where((F.col("lo") <= F.col("x")) & (F.col("x") < F.col("hi"))))
+    return chosen.select("walk_id", F.col("w2").alias("word"), "max_words",
+                         F.col("next_total").alias("total"), F.col("next_width").alias("width"))
+
+
+STEP_SCHEMA = "walk_id BIGINT, word STRING, max_words INT, total BIGINT, width BIGINT"
+
+
 def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, run_dir: str,
                    weighted: bool = True, seed: int = 42) -> DataFrame:
     """Run all walks to completion and return (walk_id, step, word).
@@ -103,12 +128,13 @@ def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, ru
     Each round's frontier is written under ``run_dir``/step=s before the next
     round starts, which cuts lineage and lets a stopped run resume: rerunning
     with the same ``run_dir`` continues after the last completed step. The
-    sampling table is checkpointed once and reused by every round.
+    sampling table is built and checkpointed once, partitioned by
+    (word, cell) so that each round shuffles only the frontier.
     """
     checkpoint_root(spark)
     stats, cells = sampling_table(bigrams, weighted)
     stats = stats.checkpoint()
-    cells = cells.repartition("w1", "cell").checkpoint()
+    cells = with_next_stats(cells, stats).repartition("w1", "cell").checkpoint()
 
     def step_path(s: int) -> str:
         return f"{run_dir}/step={s}"
@@ -118,18 +144,20 @@ def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, ru
     while _exists(fs, spark, step_path(s + 1) + "/_SUCCESS"):
         s += 1
     if not _exists(fs, spark, step_path(0) + "/_SUCCESS"):
-        start_words(seeds).drop("step").write.mode("overwrite").parquet(step_path(0))
-    schema = "walk_id BIGINT, word STRING, max_words INT"
+        starts = start_words(seeds).join(stats, F.col("word") == F.col("w1"), "left")
+        starts.select("walk_id", "word", "max_words", "total", "width").write.mode(
+            "overwrite").parquet(step_path(0))
     while True:
-        frontier = (spark.read.schema(schema).parquet(step_path(s))
-                    .withColumn("step", F.lit(s))
-                    .where(F.col("max_words") > s + 1))
-        nxt = next_step(frontier.select("walk_id", "step", "word", "max_words"), stats, cells, seed)
-        nxt.drop("step").write.mode("overwrite").parquet(step_path(s + 1))
+        frontier = (spark.read.schema(STEP_SCHEMA).parquet(step_path(s))
+                    .where((F.col("max_words") > s + 1) & F.col("total").isNotNull())
+                    .withColumn("step", F.lit(s)))
+        seen = Observation(f"walk-step-{s}")
+        nxt = advance(frontier, cells, seed).observe(seen, F.count(F.lit(1)).alias("rows"))
+        nxt.write.mode("overwrite").parquet(step_path(s + 1))
         s += 1
-        if spark.read.schema(schema).parquet(step_path(s)).isEmpty():
+        if seen.get["rows"] == 0:
             break
-    walks = spark.read.schema(schema + ", step INT").option("basePath", run_dir).parquet(run_dir)
+    walks = spark.read.schema(STEP_SCHEMA + ", step INT").option("basePath", run_dir).parquet(run_dir)
     return walks.select("walk_id", F.col("step").cast("int").alias("step"), "word")
 
 

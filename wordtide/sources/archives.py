@@ -76,16 +76,23 @@ def _read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def scan_zip_lines(spark: SparkSession, root: str, shard_pattern: str = r"([0-9]+)\.zip$",
-                   parallelism: int | None = None) -> DataFrame:
+                   parallelism: int | None = None, first: int | None = None,
+                   last: int | None = None) -> DataFrame:
     """(shard, member, line) for every line of every member of every archive
     under ``root``. ``shard`` is the number captured by ``shard_pattern``
-    from the archive's file name."""
+    from the archive's file name. With ``first`` and ``last``, only archives
+    numbered in that inclusive range are opened; numbers without an archive
+    are skipped."""
+    shard = F.regexp_extract("path", shard_pattern, 1).cast("int")
     archives = (spark.read.format("binaryFile")
                 .option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
                 .load(root).select("path"))
+    if first is not None:
+        archives = archives.where(shard >= first)
+    if last is not None:
+        archives = archives.where(shard <= last)
     members = archives.mapInPandas(_list_members, "path STRING, member STRING, size BIGINT")
     n = parallelism or spark.sparkContext.defaultParallelism
     lines = (members.repartition(n, "path", "member")
              .mapInPandas(_read_members, "path STRING, member STRING, line STRING"))
-    return lines.select(F.regexp_extract("path", shard_pattern, 1).cast("int").alias("shard"),
-                        "member", "line")
+    return lines.select(shard.alias("shard"), "member", "line")

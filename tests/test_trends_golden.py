@@ -116,3 +116,21 @@ def test_top_n_is_planned_with_group_limit(spark):
     plan = wn.top_n(wn.windowed_counts(occ, 120), 5)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
+
+
+def test_reach_discounts_one_prolific_account(spark):
+    # Made-up feed: one account repeats #loud; three accounts use #wide once.
+    rows = [[i, i, "desk", "#loud"] for i in range(1, 7)] + \
+           [[10 + i, 2 + i, f"u{i}", "#wide"] for i in range(3)]
+    occ = po.tag_occurrences(statuses(spark, rows, repeat=()))
+    reach = {(r.window_end - E0, r.rank): (r.tag, r.authors, r.n) for r in wn.tag_reach(occ, 120).collect()}
+    assert reach[(20, 1)] == ("#wide", 3, 3) and reach[(20, 2)] == ("#loud", 1, 6)
+    counts = {(r.window_end - E0, r.tag): r.n for r in wn.windowed_counts(occ, 120).collect()}
+    assert counts[(20, "#loud")] > counts[(20, "#wide")]
+
+
+def test_bursts_compare_with_earlier_window(spark):
+    rows = [[1, 5, "a", "#x"], [2, 125, "b", "#x #x #y"], [3, 126, "c", "#x"]]
+    occ = po.tag_occurrences(statuses(spark, rows, repeat=()))
+    got = {(r.window_end - E0, r.tag): (r.n, r.prev_n, r.growth) for r in wn.tag_bursts(occ, 120).collect()}
+    assert got[(130, "#x")] == (3, 1, 2) and got[(130, "#y")] == (1, 0, 1)

@@ -72,16 +72,14 @@ def tag_occurrences(statuses: DataFrame, time_col: str = "created_at") -> DataFr
 
     ``mentions`` is the post's whole mention list joined by one space, so every
     tag of a post carries the same list. Statuses are deduplicated after the
-    projection and after dropping untagged posts, so the shuffle only moves
-    tagged posts' few columns.
+    tags and mentions are extracted and untagged posts dropped, so the
+    shuffle moves tagged posts' short token lists, never their full text.
     """
-    raw = statuses.select(
-        "status_id", F.col(time_col).alias("ts"), F.col("user.screen_name").alias("author"), "text",
-    ).where(F.size(tk.hashtags("text")) > 0)
-    posts = unique_statuses(raw).select(
-        "status_id", "ts", "author",
-        tk.hashtags("text").alias("tags"),
-        tk.joined(tk.mentions("text")).alias("mentions"))
+    posts = statuses.select(
+        "status_id", F.col(time_col).alias("ts"), F.col("user.screen_name").alias("author"),
+        tk.hashtags("text").alias("tags"), tk.joined(tk.mentions("text")).alias("mentions"),
+    ).where(F.size("tags") > 0)
+    posts = unique_statuses(posts)
     return posts.select(
         "status_id", F.posexplode("tags").alias("pos", "tag"), "ts", "author", "mentions"
     ).select("status_id", F.col("pos").cast("int").alias("pos"), "ts", "tag", "author", "mentions")

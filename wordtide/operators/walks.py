@@ -120,6 +120,10 @@ def advance(frontier: DataFrame, cells: DataFrame, seed: int = 42) -> DataFrame:
 
 STEP_SCHEMA = "walk_id BIGINT, word STRING, max_words INT, total BIGINT, width BIGINT"
 
+# A frontier with at most this many walks (about 40 bytes each) is broadcast
+# to the sampling table; larger frontiers are shuffled to it instead.
+BROADCAST_WALKS = 250_000
+
 
 def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, run_dir: str,
                    weighted: bool = True, seed: int = 42) -> DataFrame:
@@ -147,16 +151,18 @@ def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, ru
         starts = start_words(seeds).join(stats, F.col("word") == F.col("w1"), "left")
         starts.select("walk_id", "word", "max_words", "total", "width").write.mode(
             "overwrite").parquet(step_path(0))
-    while True:
+    rows = spark.read.schema(STEP_SCHEMA).parquet(step_path(s)).count()
+    while rows > 0:
         frontier = (spark.read.schema(STEP_SCHEMA).parquet(step_path(s))
                     .where((F.col("max_words") > s + 1) & F.col("total").isNotNull())
                     .withColumn("step", F.lit(s)))
+        if rows <= BROADCAST_WALKS:
+            frontier = F.broadcast(frontier)
         seen = Observation(f"walk-step-{s}")
         nxt = advance(frontier, cells, seed).observe(seen, F.count(F.lit(1)).alias("rows"))
         nxt.write.mode("overwrite").parquet(step_path(s + 1))
         s += 1
-        if seen.get["rows"] == 0:
-            break
+        rows = seen.get["rows"]
     walks = spark.read.schema(STEP_SCHEMA + ", step INT").option("basePath", run_dir).parquet(run_dir)
     return walks.select("walk_id", F.col("step").cast("int").alias("step"), "word")
 

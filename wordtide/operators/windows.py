@@ -104,3 +104,40 @@ def ranked_report(occ: DataFrame, rank_length_s: int, detail_length_s: int,
     ranked = details_for(winners, details, detail_length_s, slide_s, carry=("rank", "n"))
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "tag",
                          F.col("n").cast("long").alias("n"), "authors", "mentions")
+
+
+def tag_bursts(occ: DataFrame, length_s: int, n: int = 5, slide_s: int = SLIDE_S) -> DataFrame:
+    """Top ``n`` tags per window by growth of their count over the window
+    that ended ``length_s`` earlier (0 when the tag was absent then), ties by
+    tag. Both counts come from the same pane partials; the earlier window is
+    an equi-join on the shifted end."""
+    counts = windowed_counts(occ, length_s, slide_s)
+    earlier = counts.select((F.col("window_end") + F.lit(length_s)).alias("window_end"), "tag",
+                            F.col("n").alias("prev_n"))
+    grown = (counts.join(earlier, ["window_end", "tag"], "left")
+             .select("window_end", "tag", "n",
+                     F.coalesce(F.col("prev_n"), F.lit(0)).cast("long").alias("prev_n"))
+             .withColumn("growth", F.col("n") - F.col("prev_n")))
+    w = Window.partitionBy("window_end").orderBy(F.col("growth").desc(), F.col("tag").asc())
+    return (grown.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+            .select("window_end", F.col("rank").cast("int").alias("rank"), "tag", "n", "prev_n",
+                    "growth"))
+
+
+def tag_reach(occ: DataFrame, length_s: int, n: int = 5, slide_s: int = SLIDE_S) -> DataFrame:
+    """Top ``n`` tags per window by distinct authors (null authors not
+    counted), ties by occurrences and then tag. One account repeating a tag
+    raises its occurrences, not its reach. Distinct (pane, tag, author)
+    triples are formed first, so the window fan-out applies to those, not to
+    raw occurrences."""
+    triples = (occ.where(F.col("author").isNotNull())
+               .select(P.pane_start("ts", slide_s).alias("pane"), "tag", "author").distinct())
+    reach = (triples.select(F.explode(P.window_ends("pane", length_s, slide_s)).alias("window_end"),
+                            "tag", "author")
+             .distinct().groupBy("window_end", "tag").agg(F.count(F.lit(1)).alias("authors")))
+    ranked = reach.join(windowed_counts(occ, length_s, slide_s), ["window_end", "tag"])
+    w = Window.partitionBy("window_end").orderBy(F.col("authors").desc(), F.col("n").desc(),
+                                                 F.col("tag").asc())
+    return (ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+            .select("window_end", F.col("rank").cast("int").alias("rank"), "tag",
+                    F.col("authors").cast("long").alias("authors"), F.col("n").cast("long").alias("n")))

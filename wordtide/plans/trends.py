@@ -112,3 +112,14 @@ def trend_report(occ: DataFrame, rank_length_s: int, detail_length_s: int,
     """Ranked rows plus their rendered report line."""
     ranked = wn.ranked_report(occ, rank_length_s, detail_length_s, n)
     return ranked.withColumn("line", formats.tag_report_line("n", "tag", "authors", "mentions"))
+
+
+def tag_bursts_2min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags rising fastest: top 5 per 2-minute window by growth over the
+    window that ended 2 minutes earlier."""
+    return wn.tag_bursts(_occurrences(spark, data_dir), SHORT_S, TOP_N)
+
+
+def tag_reach_2min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 5 tags per 2-minute window by distinct authors."""
+    return wn.tag_reach(_occurrences(spark, data_dir), SHORT_S, TOP_N)

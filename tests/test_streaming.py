@@ -94,6 +94,10 @@ def test_model_update_counts_each_line_once(spark, tmp_path):
     for k, part in enumerate(parts):
         _write_one(spark, spark.createDataFrame(part, schemas.NGRAM_LINES), str(folder), k)
     out, ckpt = str(tmp_path / "o"), str(tmp_path / "c")
-    corpus.run_model_update(spark, str(folder), out, ckpt, max_files_per_trigger=1)
-    model = corpus.run_model_update(spark, str(folder), out, ckpt, max_files_per_trigger=1)
+    corpus.run_model_update(spark, str(folder), out, ckpt, max_files_per_trigger=1, compact_every=1)
+    model = corpus.run_model_update(spark, str(folder), out, ckpt, max_files_per_trigger=1,
+                                    compact_every=1)
     assert [tuple(r) for r in model.collect()] == [("a", "b", 7)]
+    assert os.path.isdir(out + "/base/upto=1")
+    first = corpus.model_table(spark, out, upto=0).collect()
+    assert [tuple(r) for r in first] == [("a", "b", 3)]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.draws import draw
 from wordtide.session import checkpoint_root
+from wordtide.sources import paths
 
 
 def _running_weights(edges: DataFrame) -> DataFrame:
@@ -143,11 +144,10 @@ def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, ru
     def step_path(s: int) -> str:
         return f"{run_dir}/step={s}"
 
-    fs = _filesystem(spark, run_dir)
     s = 0
-    while _exists(fs, spark, step_path(s + 1) + "/_SUCCESS"):
+    while paths.exists(spark, step_path(s + 1) + "/_SUCCESS"):
         s += 1
-    if not _exists(fs, spark, step_path(0) + "/_SUCCESS"):
+    if not paths.exists(spark, step_path(0) + "/_SUCCESS"):
         starts = start_words(seeds).join(stats, F.col("word") == F.col("w1"), "left")
         starts.select("walk_id", "word", "max_words", "total", "width").write.mode(
             "overwrite").parquet(step_path(0))
@@ -165,13 +165,3 @@ def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, ru
         rows = seen.get["rows"]
     walks = spark.read.schema(STEP_SCHEMA + ", step INT").option("basePath", run_dir).parquet(run_dir)
     return walks.select("walk_id", F.col("step").cast("int").alias("step"), "word")
-
-
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(fs, spark: SparkSession, path: str) -> bool:
-    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))

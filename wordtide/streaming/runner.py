@@ -21,21 +21,29 @@ def with_trigger(writer: DataStreamWriter, until_end: bool) -> DataStreamWriter:
 def run(query: StreamingQuery, run_for_s: float | None = None,
         stop_after_batches: int | None = None) -> StreamingQuery:
     """Wait for the query to end, or stop it after ``run_for_s`` seconds or
-    once ``stop_after_batches`` batches have completed."""
+    once ``stop_after_batches`` batches have completed.
+
+    A stop requested here may interrupt a batch in flight; that batch is
+    redone from the checkpoint on restart, so the interruption is not an
+    error. Any other failure of the query is raised.
+    """
+    requested_stop = False
     if stop_after_batches is not None:
         while query.isActive:
             progress = query.lastProgress
             if progress is not None and progress["batchId"] + 1 >= stop_after_batches:
+                requested_stop = True
                 query.stop()
                 break
             time.sleep(0.05)
     elif run_for_s is not None:
         query.awaitTermination(run_for_s)
         if query.isActive:
+            requested_stop = True
             query.stop()
     else:
         query.awaitTermination()
-    if query.exception() is not None:
+    if query.exception() is not None and not requested_stop:
         raise query.exception()
     return query
 

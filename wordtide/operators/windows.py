@@ -42,10 +42,45 @@ def windowed_counts(occ: DataFrame, length_s: int, slide_s: int = SLIDE_S) -> Da
     return counts_from_panes(pane_counts(occ, slide_s), length_s, slide_s)
 
 
-def counts_from_panes(pane_n: DataFrame, length_s: int, slide_s: int = SLIDE_S) -> DataFrame:
-    return (pane_n.select(F.explode(P.window_ends("pane", length_s, slide_s)).alias("window_end"),
-                          "tag", "n")
-            .groupBy("window_end", "tag").agg(F.sum("n").alias("n")))
+# Windows spanning at most this many panes are summed by copying each pane to
+# its windows and aggregating (cheap for small fan-outs); longer windows use
+# running sums over enter/leave events.
+MAX_COPIES = 30
+
+
+def counts_from_panes(pane_n: DataFrame, length_s: int, slide_s: int = SLIDE_S,
+                      key: str = "tag", value: str = "n") -> DataFrame:
+    """(window_end, key, value): sliding-window sums of per-pane values."""
+    if length_s // slide_s <= MAX_COPIES:
+        return (pane_n.select(F.explode(P.window_ends("pane", length_s, slide_s)).alias("window_end"),
+                              key, value)
+                .groupBy("window_end", key).agg(F.sum(value).cast("long").alias(value)))
+    return running_window_sums(pane_n, length_s, slide_s, key, value)
+
+
+def running_window_sums(pane_n: DataFrame, length_s: int, slide_s: int = SLIDE_S,
+                        key: str = "tag", value: str = "n") -> DataFrame:
+    """Sliding-window sums of per-pane values, without re-aggregating copies.
+
+    A pane starting at p belongs to the windows ending at p + slide through
+    p + length. It adds its value when it enters (at p + slide) and removes
+    it when it leaves (at p + length + slide). A running sum of these events
+    per key, in time order, is constant between consecutive events, so each
+    run expands directly into its window ends: the work is the size of the
+    output, not 180 copies of every pane. A key has at most two events per
+    pane, so the per-key sort is bounded by the time span, not by the data.
+    """
+    enter = pane_n.select(key, (F.col("pane") + F.lit(slide_s)).alias("t"), F.col(value).alias("d"))
+    leave = pane_n.select(key, (F.col("pane") + F.lit(length_s + slide_s)).alias("t"),
+                          (-F.col(value)).alias("d"))
+    by_time = Window.partitionBy(key).orderBy("t")
+    runs = (enter.unionByName(leave)
+            .withColumn("total", F.sum("d").over(by_time.rangeBetween(Window.unboundedPreceding, 0)))
+            .withColumn("next_t", F.lead("t").over(by_time))
+            .where((F.col("next_t") > F.col("t")) & (F.col("total") != 0)))
+    return runs.select(
+        F.explode(F.sequence(F.col("t"), F.col("next_t") - F.lit(slide_s), F.lit(slide_s).cast("long")))
+        .alias("window_end"), key, F.col("total").cast("long").alias(value))
 
 
 def _concat_panes(parts: str = "parts") -> list:

@@ -9,6 +9,7 @@ from wordtide.functions import panes as P
 from wordtide.operators import bigrams as bg
 from wordtide.operators import posts as po
 from wordtide.operators import sketches as sk
+from wordtide.operators import windows as wn
 from wordtide.sources.tables import read_table
 
 TOP_TAG_EPSILON = 0.001
@@ -38,13 +39,11 @@ def approx_trending_tags_30min(spark: SparkSession, data_dir: str) -> DataFrame:
     occ = po.tag_occurrences(read_table(spark, data_dir, "statuses"))
     pane_n = occ.groupBy(P.pane_start("ts", SLIDE_S).alias("pane"), "tag").agg(
         F.count(F.lit(1)).alias("n"))
-    totals = (pane_n.groupBy("pane").agg(F.sum("n").alias("w"))
-              .select(F.explode(P.window_ends("pane", TRENDING_LENGTH_S, SLIDE_S)).alias("window_end"), "w")
-              .groupBy("window_end").agg(F.sum("w").alias("w")))
+    totals = wn.counts_from_panes(
+        pane_n.groupBy("pane").agg(F.sum("n").alias("w")).withColumn("all", F.lit(0)),
+        TRENDING_LENGTH_S, SLIDE_S, key="all", value="w").select("window_end", "w")
     summaries = sk.pane_summaries(pane_n, "pane", "tag", TRENDING_COUNTERS)
-    windows = (summaries.select(F.explode(P.window_ends("pane", TRENDING_LENGTH_S, SLIDE_S))
-                                .alias("window_end"), "tag", "n_est")
-               .groupBy("window_end", "tag").agg(F.sum("n_est").cast("long").alias("n_est")))
+    windows = wn.counts_from_panes(summaries, TRENDING_LENGTH_S, SLIDE_S, key="tag", value="n_est")
     threshold = TRENDING_SUPPORT - 1.0 / (TRENDING_COUNTERS + 1)
     return (windows.join(totals, "window_end")
             .where(F.col("n_est") >= F.col("w") * F.lit(threshold))

@@ -92,13 +92,34 @@ def _concat_panes(parts: str = "parts") -> list:
 
 
 def windowed_details(occ: DataFrame, length_s: int, slide_s: int = SLIDE_S) -> DataFrame:
-    """(window_end, tag, n, authors, mentions) for every window and tag."""
+    """(window_end, tag, n, authors, mentions) for every window and tag.
+
+    Short windows copy each pane's partial to its windows and regroup. Long
+    windows avoid shipping copies of the pane strings: pane rows and one
+    marker row per window end meet in a single shuffle by tag, and each
+    marker gathers the panes of its window with a range-framed list, in time
+    order. A tag has at most one pane row and one marker per slide, so a hot
+    tag's partition is bounded by the time span, not by its volume.
+    """
     details = pane_details(occ, slide_s)
-    return (details.select(F.explode(P.window_ends("pane", length_s, slide_s)).alias("window_end"),
-                           "tag", "n", "pane", "authors", "mentions")
-            .groupBy("window_end", "tag")
-            .agg(F.sum("n").alias("n"),
-                 F.collect_list(F.struct("pane", "authors", "mentions")).alias("parts"))
+    if length_s // slide_s <= MAX_COPIES:
+        return (details.select(F.explode(P.window_ends("pane", length_s, slide_s)).alias("window_end"),
+                               "tag", "n", "pane", "authors", "mentions")
+                .groupBy("window_end", "tag")
+                .agg(F.sum("n").alias("n"),
+                     F.collect_list(F.struct("pane", "authors", "mentions")).alias("parts"))
+                .select("window_end", "tag", "n", *_concat_panes()))
+    ends = running_window_sums(details.select("pane", "tag", "n"), length_s, slide_s)
+    part_type = "struct<pane:bigint,authors:string,mentions:string>"
+    markers = ends.select("tag", (F.col("window_end") - F.lit(slide_s)).alias("t"), "window_end", "n",
+                          F.lit(None).cast(part_type).alias("part"))
+    panes = details.select("tag", F.col("pane").alias("t"), F.lit(None).cast("long").alias("window_end"),
+                           F.lit(None).cast("long").alias("n"),
+                           F.struct("pane", "authors", "mentions").alias("part"))
+    frame = Window.partitionBy("tag").orderBy("t").rangeBetween(-(length_s - slide_s), 0)
+    return (markers.unionByName(panes)
+            .withColumn("parts", F.collect_list("part").over(frame))
+            .where(F.col("window_end").isNotNull())
             .select("window_end", "tag", "n", *_concat_panes()))
 
 

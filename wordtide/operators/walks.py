@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.draws import draw
-from wordtide.session import checkpoint_root
+from wordtide.session import materialize
 from wordtide.sources import paths
 
 
@@ -133,13 +133,14 @@ def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, ru
     Each round's frontier is written under ``run_dir``/step=s before the next
     round starts, which cuts lineage and lets a stopped run resume: rerunning
     with the same ``run_dir`` continues after the last completed step. The
-    sampling table is built and checkpointed once, partitioned by
-    (word, cell) so that each round shuffles only the frontier.
+    model's usable edges are materialised once, and the sampling table built
+    from them is checkpointed once, partitioned by (word, cell) so that each
+    round shuffles only the frontier.
     """
-    checkpoint_root(spark)
-    stats, cells = sampling_table(bigrams, weighted)
-    stats = stats.checkpoint()
-    cells = with_next_stats(cells, stats).repartition("w1", "cell").checkpoint()
+    model = materialize(bigrams.where(F.col("n") > 0).select("w1", "w2", "n"))
+    stats, cells = sampling_table(model, weighted)
+    stats = materialize(stats)
+    cells = materialize(with_next_stats(cells, stats).repartition("w1", "cell"))
 
     def step_path(s: int) -> str:
         return f"{run_dir}/step={s}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators import bigrams as bg
 from wordtide.functions import formats
-from wordtide.session import checkpoint_root, scratch_path
+from wordtide.session import materialize, scratch_path
 from wordtide.sources import models as store
 from wordtide.sources.tables import read_table
 
@@ -68,8 +68,7 @@ def build_model(lines: DataFrame, model_path: str, quarantine_path: str) -> None
     """Parse corpus lines once, set bad lines aside with their reason and
     write the summed model, replacing earlier copies of both. The parsed lines
     are checkpointed so that the two outputs share one parse."""
-    checkpoint_root(lines.sparkSession)
-    parsed = bg.parse_lines(lines).checkpoint()
+    parsed = materialize(bg.parse_lines(lines))
     bg.quarantined(parsed).write.mode("overwrite").parquet(quarantine_path)
     store.write_model(bg.bigram_counts(parsed.where("good")), model_path)
 
@@ -186,10 +185,8 @@ def export_letter_files(spark: SparkSession, data_dir: str, path: str) -> DataFr
     """Load saved archive models, merge, route and write the edges as text
     lines 'w1 w2<TAB>n', one folder per (bucket, initial), replacing any
     earlier export. Returns the exported edges."""
-    checkpoint_root(spark)
-    routed = (bg.route_by_initial(merged_model(spark, data_dir))
-              .withColumn("line", formats.bigram_line())
-              .checkpoint())
+    routed = materialize(bg.route_by_initial(merged_model(spark, data_dir))
+                         .withColumn("line", formats.bigram_line()))
     store.write_by_initial(routed, path, fmt="text")
     return routed.select("bucket", "initial", "w1", "w2", "n", "line")
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -52,3 +53,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` to the shared checkpoint folder, cutting its
+    lineage so that lost executors never force a recomputation from the
+    sources. The plan is persisted while the checkpoint is written, so it is
+    computed once rather than once for the count and again for the write."""
+    checkpoint_root(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved

@@ -101,3 +101,22 @@ def test_model_update_counts_each_line_once(spark, tmp_path):
     assert os.path.isdir(out + "/base/upto=1")
     first = corpus.model_table(spark, out, upto=0).collect()
     assert [tuple(r) for r in first] == [("a", "b", 3)]
+
+
+def test_both_horizons_in_one_run(spark, tmp_path):
+    rows = feed_rows()
+    feed = write_feed(spark, str(tmp_path / "feed"), rows, files=3)
+    got = trends.run_top_tags_streams(spark, feed, str(tmp_path / "o"), str(tmp_path / "c"),
+                                      (120, 1800), max_files_per_trigger=1)
+    for h in (120, 1800):
+        part = sorted(tuple(r)[1:] for r in got.where(F.col("horizon_s") == h).collect())
+        assert part == batch_report(spark, rows, h)
+
+
+def test_timed_run_publishes_only_final_windows(spark, tmp_path):
+    rows = feed_rows()
+    feed = write_feed(spark, str(tmp_path / "feed"), rows, files=5)
+    got = trends.run_top_tags_streams(spark, feed, str(tmp_path / "o"), str(tmp_path / "c"),
+                                      (120,), max_files_per_trigger=1, run_for_s=3)
+    full = set(batch_report(spark, rows, 120))
+    assert {tuple(r)[1:] for r in got.collect()} <= full

@@ -55,10 +55,10 @@ def run_model_update(spark: SparkSession, source: str, model_dir: str, checkpoin
          .write.mode("overwrite").parquet(f"{model_dir}/deltas/batch={batch_id}"))
         parsed.unpersist()
         if (batch_id + 1) % compact_every == 0:
-            (model_table(spark, model_dir, upto=batch_id)
+            (model_table(batch.sparkSession, model_dir, upto=batch_id)
              .write.mode("overwrite").parquet(f"{model_dir}/base/upto={batch_id}"))
 
-    query = (runner.with_trigger(stream.writeStream.foreachBatch(fold)
-                                 .option("checkpointLocation", checkpoint), until_end).start())
+    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+    query = runner.start(spark, runner.with_trigger(writer, until_end))
     runner.run(query)
     return model_table(spark, model_dir)

@@ -57,3 +57,28 @@ def watermark_seconds(query: StreamingQuery) -> int | None:
             ts = dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
             return int(ts.timestamp())
     return None
+
+
+def start(spark, writer: DataStreamWriter, state_partitions: int | None = None,
+          **settings: str) -> StreamingQuery:
+    """Start a query with its own state partition count and settings.
+
+    A streaming query keeps the session settings it was started with, and
+    its state partition count is fixed in the checkpoint on the first start.
+    The count defaults to the cluster's parallelism, so state stores match
+    the executors rather than a batch-sized shuffle setting. The session's
+    own settings are restored once the query has started.
+    """
+    wanted = {"spark.sql.shuffle.partitions":
+              str(state_partitions or max(2, spark.sparkContext.defaultParallelism)), **settings}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,11 +1,13 @@
 """Sliding-window tag aggregates built from 10-second panes.
 
-Each occurrence is aggregated once into its pane; windows are then assembled
-from pane partials. A 30-minute window sliding by 10 seconds spans 180 panes,
-so the fan-out applies to distinct (pane, tag) pairs, never to raw rows.
-Ordered detail lists (authors, mentions) are sorted inside each pane and then
-concatenated pane by pane, which preserves the global (ts, status_id, pos)
-order because panes are disjoint time ranges.
+Each occurrence is aggregated once into its pane; windows are assembled from
+pane partials. Short windows (a handful of panes) copy each pane partial to
+its windows and regroup. Long windows (a 30-minute window spans 180 panes)
+use per-tag plans whose work follows the output: running sums of enter/leave
+events for counts, and a range-framed pass for ordered detail lists. Ordered
+lists (authors, mentions) are sorted inside each pane and then concatenated
+pane by pane, which preserves the global (ts, status_id, pos) order because
+panes are disjoint time ranges.
 """
 
 from __future__ import annotations

@@ -65,12 +65,16 @@ def successor_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_model(lines: DataFrame, model_path: str, quarantine_path: str) -> None:
-    """Parse corpus lines once, set bad lines aside with their reason and
-    write the summed model, replacing earlier copies of both. The parsed lines
-    are checkpointed so that the two outputs share one parse."""
-    parsed = materialize(bg.parse_lines(lines))
-    bg.quarantined(parsed).write.mode("overwrite").parquet(quarantine_path)
-    store.write_model(bg.bigram_counts(parsed.where("good")), model_path)
+    """Parse corpus lines, set bad lines aside with their reason and write
+    the summed model, replacing earlier copies of both.
+
+    The two outputs are written by two scans of the lines rather than by
+    saving the parsed corpus once and reading it twice: a scan costs less
+    than writing a copy of the whole corpus. Parsing is a projection, so each
+    scan stays a single pipelined stage up to the model's partial aggregate.
+    """
+    bg.quarantined(bg.parse_lines(lines)).write.mode("overwrite").parquet(quarantine_path)
+    store.write_model(bg.bigram_counts(bg.parse_ngram_lines(lines)), model_path)
 
 
 def ngram_model_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,3 +120,15 @@ def test_timed_run_publishes_only_final_windows(spark, tmp_path):
                                       (120,), max_files_per_trigger=1, run_for_s=3)
     full = set(batch_report(spark, rows, 120))
     assert {tuple(r)[1:] for r in got.collect()} <= full
+
+
+def test_trend_job_writes_late_side_output(spark, tmp_path):
+    rows = feed_rows()
+    feed = write_feed(spark, str(tmp_path / "feed"), rows, files=3)
+    out = str(tmp_path / "o")
+    got = trends.hashtag_trends_job(spark, feed, out, str(tmp_path / "c"), 120, max_files_per_trigger=1)
+    assert sorted(tuple(r) for r in got.collect()) == batch_report(spark, rows, 120)
+    late = trends.late_statuses(spark, out).collect()
+    expected = po.late_status_quarantine(spark.createDataFrame(rows, schemas.STATUSES)).collect()
+    assert sorted(tuple(r) for r in late) == sorted(tuple(r) for r in expected)
+    assert [r.status_id for r in late] == [100]

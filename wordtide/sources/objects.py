@@ -19,10 +19,12 @@ NUMERIC_FIELDS = [("year", "int"), ("match_count", "bigint"), ("page_count", "bi
                   ("volume_count", "bigint")]
 
 
-def scan_tab_objects(spark: SparkSession, root: str) -> DataFrame:
+def scan_tab_objects(spark: SparkSession, root: str, sep: str = "\t") -> DataFrame:
+    """Records of every object under ``root``, fields split on ``sep``."""
     raw = spark.read.option("lineSep", "\n").text(root)
     partition_cols = [c for c in raw.columns if c != "value"]
-    record = F.split(F.regexp_replace(F.col("value"), r"\r\z", ""), "\t", -1)
+    pattern = r"\Q" + sep.replace(r"\E", r"\E\\E\Q") + r"\E"
+    record = F.split(F.regexp_replace(F.col("value"), r"\r\z", ""), pattern, -1)
     cols = [F.get(record, 0).alias("ngram")]
     cols += [plain_integer(F.get(record, i + 1), kind).alias(name)
              for i, (name, kind) in enumerate(NUMERIC_FIELDS)]

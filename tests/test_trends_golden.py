@@ -134,3 +134,14 @@ def test_bursts_compare_with_earlier_window(spark):
     occ = po.tag_occurrences(statuses(spark, rows, repeat=()))
     got = {(r.window_end - E0, r.tag): (r.n, r.prev_n, r.growth) for r in wn.tag_bursts(occ, 120).collect()}
     assert got[(130, "#x")] == (3, 1, 2) and got[(130, "#y")] == (1, 0, 1)
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from wordtide.sources.tables import read_table
+    statuses_df = read_table(spark, small_dir, "statuses")
+    results = []
+    for parts in (1, 7):
+        occ = po.tag_occurrences(statuses_df.repartition(parts))
+        results.append((sorted(wn.windowed_details(occ, 1800).collect()),
+                        sorted(wn.ranked_report(occ, 120, 1800, 5).collect())))
+    assert results[0] == results[1]

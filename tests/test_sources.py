@@ -12,7 +12,8 @@ from wordtide.sources import archives, models, objects, text
 
 def test_text_scan_round_trip(spark, tmp_path):
     # Made-up files with odd lines: empty, blank, CR before newline, inner CR.
-    files = {"/a/one.txt": ["x", "", "  y\t", "z\r", "p\rq"], "/b/two.log": ["The", "ɑ"]}
+    files = {"/a/one.txt": ["x", "", "  y\t", "z\r", "p\rq"], "/b/two.log": ["The", "ɑ"],
+             "/c d/a b+c%.txt": ["odd name"]}
     for path, lines in files.items():
         target = str(tmp_path) + path
         os.makedirs(os.path.dirname(target), exist_ok=True)

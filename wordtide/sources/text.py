@@ -16,7 +16,8 @@ def scan_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
             .text(root))
-    file_path = F.col("_metadata.file_path")
+    # The file path is a URI: decode its escapes, keeping '+' literal.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     base = root.rstrip("/")
     relative = F.regexp_extract(file_path, r"^(?:file:)?(?:/+)?" + _literal(base.lstrip("/")) + r"(/.*)$", 1)
     return text.select(relative.alias("path"),

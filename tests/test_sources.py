@@ -90,3 +90,12 @@ def test_lookup_reads_one_partition(spark, tmp_path):
     assert sorted(tuple(r) for r in models.read_letter_files(spark, text_path, "the").collect()) == \
         [("cat", 2), ("dog", 1)]
     assert sorted(os.listdir(text_path + "/bucket=3")) == ["initial=t"]
+
+
+def test_zip_line_split_across_chunk_boundaries():
+    import io
+    # Made-up bytes: CRs, an empty line, multi-byte characters and no final newline.
+    data = "ab\r\n\ncafé ß\nlast".encode()
+    for chunk in (1, 2, 3, 5, 64):
+        got = list(archives._split_lines(io.BytesIO(data), chunk_bytes=chunk))
+        assert got == data.split(b"\n")

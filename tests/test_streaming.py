@@ -132,3 +132,19 @@ def test_trend_job_writes_late_side_output(spark, tmp_path):
     expected = po.late_status_quarantine(spark.createDataFrame(rows, schemas.STATUSES)).collect()
     assert sorted(tuple(r) for r in late) == sorted(tuple(r) for r in expected)
     assert [r.status_id for r in late] == [100]
+
+
+def test_published_panes_can_be_dropped(spark, tmp_path):
+    # Made-up feed over three hours, so whole hours of panes get published.
+    rows = []
+    for i in range(300):
+        created = EPOCH + dt.timedelta(seconds=37 * i)
+        rows.append((i, created, created + dt.timedelta(seconds=3), (f"u{i % 4}", i % 4),
+                     f"#t{i % 3} #all @m{i % 2}", "en"))
+    feed = write_feed(spark, str(tmp_path / "feed"), rows, files=6)
+    out = str(tmp_path / "o")
+    got = trends.run_trend_stream(spark, feed, out, str(tmp_path / "c"), 120, max_files_per_trigger=1,
+                                  drop_published_panes=True)
+    assert sorted(tuple(r) for r in got.collect()) == batch_report(spark, rows, 120)
+    left = sorted(os.listdir(out + "/panes"))
+    assert "hour=473352" not in left and any(h.startswith("hour=") for h in left)

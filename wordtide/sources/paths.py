@@ -30,3 +30,17 @@ def partition_values(spark: SparkSession, path: str, key: str) -> list[int]:
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
                 values.append(int(name[len(key) + 1:]))
     return sorted(values)
+
+
+def remove(spark: SparkSession, path: str) -> bool:
+    """Delete ``path`` recursively; callers pass only folders they wrote."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.delete(hpath, True))
+
+
+def remove_if_empty(spark: SparkSession, path: str) -> bool:
+    """Delete the folder ``path`` when it holds nothing."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath) and len(fs.listStatus(hpath)) == 0:
+        return bool(fs.delete(hpath, False))
+    return False

@@ -100,25 +100,25 @@ def _cell_links(distance: int):
         for lag in range(1, min(SMALL, len(fp))):
             near = (cell[lag:] == cell[:-lag]) & (np.bitwise_count(fp[lag:] ^ fp[:-lag]) <= distance)
             found.append((fp[:-lag][near], fp[lag:][near]))
-        a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (list(zip(*found)) or [[], []]))
+        a, b = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (list(zip(*found)) or [[], []]))
         return a, b
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []  # of the last cell, which may go on
         for batch in batches:
-            cell, fp = (batch.column(c).to_numpy() for c in ("cell", "fp"))
+            cell, fp = batch.column("cell").to_numpy(), batch.column("fp").to_numpy().view(np.uint64)
             if not len(cell):
                 continue
             cut = int((cell != cell[-1]).sum())
             if cut:
                 held.append((cell[:cut], fp[:cut]))
                 a, b = links_of(*(np.concatenate(x) for x in zip(*held)))
-                yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+                yield pa.RecordBatch.from_pydict({"a": a.view(np.int64), "b": b.view(np.int64)})
                 held = []
             held.append((cell[cut:], fp[cut:]))
         if held:
             a, b = links_of(*(np.concatenate(x) for x in zip(*held)))
-            yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+            yield pa.RecordBatch.from_pydict({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return run
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.common import lower_ascii, row_key
+from wordtide.llm.common import lower_ascii, row_key, stored
 
 STRIP = " \t\n\x0b\f\r"
 
@@ -43,7 +43,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     else:
         repeated = (lines.select("h1", "h2", "_id").distinct().groupBy("h1", "h2")
                     .agg(F.min("_id").alias("_owner"), F.count("*").alias("n")).where(F.col("n") >= min_docs))
-    drops = (lines.join(repeated.select("h1", "h2", "_owner"), ["h1", "h2"]).where("_id <> _owner")
+    # read back as a table of its own, so that the join can split a line that many documents hold
+    repeated = stored(repeated.select("h1", "h2", "_owner"), "repeated-lines")
+    drops = (lines.join(repeated, ["h1", "h2"]).where("_id <> _owner")
              .groupBy("_id", "_text_hash").agg(F.sort_array(F.collect_set("pos")).alias("_gone")))
     # the side with the texts is only hashed, never sorted
     joined = docs.join(drops.hint("shuffle_hash"),

@@ -30,7 +30,7 @@ CHARS = 95
 #: Documents from which labelled strings are taken.
 SAMPLE_DOCS = 20_000
 #: Mean log-likelihood ratio per character from which a string counts as random.
-THRESHOLD = 0.5
+THRESHOLD = 2.0
 
 
 def _code(char: Column) -> Column:

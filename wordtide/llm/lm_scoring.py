@@ -15,24 +15,25 @@ piece (and as a token of the word baseline).
 
 from __future__ import annotations
 
-import base64
 import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.common import RARE, Memo, map_texts, stored
-from wordtide.llm.packing import load_encoder
+from wordtide.llm.packing import Encoder
 
 SPACE = " \t\n\x0b\f\r"
 UNIT = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 #: Words whose counts every task holds; the others are looked up by a join.
 FREQUENT_WORDS = 200_000
 PSEUDO_COUNT = 0.1
+TINY = 1e-150
 #: Units that a task counts before it passes them on.
 HELD_UNITS = 300_000
 
@@ -61,14 +62,14 @@ def unit_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def piece_scores(units: DataFrame, n_texts: int, ranks: bytes) -> tuple[dict[bytes, float], float]:
-    """Log10 probabilities of the vocabulary's pieces and of the end mark. Pieces
-    are counted in the vocabulary's own segmentation of each unit, so the result
-    is as large as the vocabulary, whatever the corpus."""
-    pieces = [base64.b64decode(line.split()[0]) for line in ranks.splitlines()]
-    shared = units.sparkSession.sparkContext.broadcast(ranks)
+    """Probabilities of the vocabulary's pieces and of the end mark. Pieces are
+    counted in the vocabulary's own segmentation of each unit, so the result is
+    as large as the vocabulary, whatever the corpus."""
+    encoder = Encoder(ranks)
+    shared = units.sparkSession.sparkContext.broadcast(encoder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, counts = load_encoder(shared.value), Counter()
+        encode, counts = shared.value.known.function, Counter()
         for batch in batches:
             for unit, n in zip(batch.column("unit").to_pylist(), batch.column("n").to_pylist()):
                 for piece in memoryview(encode(unit)).cast("I"):
@@ -77,38 +78,49 @@ def piece_scores(units: DataFrame, n_texts: int, ranks: bytes) -> tuple[dict[byt
 
     found = units.mapInArrow(run, "piece bigint, n bigint").groupBy("piece").agg(F.sum("n").alias("n")).collect()
     counts = {r.piece: r.n for r in found}
-    total = sum(counts.values()) + n_texts + PSEUDO_COUNT * (len(pieces) + 1)
-    scores = {piece: math.log10((counts.get(i, 0) + PSEUDO_COUNT) / total) for i, piece in enumerate(pieces)
-              if not re.search(rb"[^ \t-\r][ \t-\r]", piece)}
-    return scores, math.log10((n_texts + PSEUDO_COUNT) / total)
-
-
-def lattice(scores: dict[bytes, float]) -> dict[bytes, float | None]:
-    """The pieces with their scores, and their beginnings with None."""
-    starts = {piece[:n]: None for piece in scores for n in range(1, len(piece))}
-    return starts | scores
-
-
-def unit_score(unit: bytes, pieces: dict[bytes, float | None]) -> float:
-    """Log10 of the summed probability of all ways to cut ``unit`` into pieces."""
-    ways: list[list[float]] = [[] for _ in range(len(unit) + 1)]
-    ways[0].append(0.0)
-    reached = -math.inf
-    for start, found in enumerate(ways):
-        if not found:
-            reached = -math.inf
-            continue
-        reached = max(found)
-        if len(found) > 1:
-            reached += math.log10(sum([10 ** (way - reached) for way in found]))
-        found.clear()
-        for end in range(start + 1, len(unit) + 1):
-            score = pieces.get(unit[start:end], math.inf)
-            if score == math.inf:
-                break
-            if score is not None:
-                ways[end].append(reached + score)
-    return reached
+    total = sum(counts.values()) + n_texts + PSEUDO_COUNT * (len(encoder.pieces) + 1)
+    chances = {piece: (counts.get(i, 0) + PSEUDO_COUNT) / total for i, piece in enumerate(encoder.pieces)
+               if not re.search(rb"[^ \t-\r][ \t-\r]", piece)}
+    return chances, (n_texts + PSEUDO_COUNT) / total
+
+
+class Lattice:
+    """All ways to cut a unit into pieces with given probabilities.
+
+    Sent to the tasks by broadcast, so each Python worker remembers the units
+    it has scored from one task to the next."""
+
+    def __init__(self, chances: dict[bytes, float]):
+        self.chances = chances
+
+    @cached_property
+    def pieces(self) -> dict[bytes, float]:
+        """The pieces' probabilities; their mere beginnings have 0."""
+        return {piece[:n]: 0.0 for piece in self.chances for n in range(1, len(piece))} | self.chances
+
+    @cached_property
+    def known(self) -> Memo:
+        return Memo(self.score, 1_000_000)
+
+    def score(self, unit: bytes) -> float:
+        """Log10 of the summed probability of all ways to cut ``unit``. Sums that
+        get too small for a float are scaled up, and the scale is kept as a log."""
+        get, size, log_scale = self.pieces.get, len(unit), 0.0
+        reach = [1.0] + [0.0] * size
+        for start in range(size):
+            here = reach[start]
+            if not here:
+                continue
+            if here < TINY:
+                reach[start:] = [r / here for r in reach[start:]]
+                log_scale += math.log10(here)
+                here = 1.0
+            for end in range(start + 1, size + 1):
+                chance = get(unit[start:end])
+                if chance is None:
+                    break
+                reach[end] += here * chance
+        return math.log10(reach[size]) + log_scale
 
 
 def score_documents(docs: DataFrame, training: DataFrame, ranks: bytes, text: str = "text",
@@ -118,7 +130,7 @@ def score_documents(docs: DataFrame, training: DataFrame, ranks: bytes, text: st
     ``n_known`` (tokens seen in training), ``base_score`` and ``train_tokens``."""
     units = stored(unit_counts(training, text), "units")
     n_texts = training.count()
-    scores, end = piece_scores(units, n_texts, ranks)
+    chances, end = piece_scores(units, n_texts, ranks)
     counts = stored(units.select(F.ltrim(F.col("unit"), F.lit(SPACE)).alias("word"), "n").where("word <> ''")
                     .groupBy("word").agg(F.sum("n").alias("count")), "word-counts")
     size = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("count"), F.lit(0)).alias("tokens")).first()
@@ -127,12 +139,11 @@ def score_documents(docs: DataFrame, training: DataFrame, ranks: bytes, text: st
     frequent = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
     logs = {r.word.encode(): math.log10((r["count"] + PSEUDO_COUNT) / below) for r in frequent}
     end_log = math.log10((n_texts + PSEUDO_COUNT) / below)
-    shared = docs.sparkSession.sparkContext.broadcast((scores, end, logs))
+    shared = docs.sparkSession.sparkContext.broadcast((Lattice(chances), math.log10(end), logs))
 
     def make():
-        scores, end, logs = shared.value
-        pieces = lattice(scores)
-        known = Memo(lambda unit: unit_score(unit, pieces))
+        cuts, end, logs = shared.value
+        known = cuts.known
 
         def row(value: str | None) -> tuple:
             lowered = _lowered(value)

@@ -16,13 +16,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+import struct
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
@@ -34,33 +36,45 @@ END = 0
 #: How a byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space other than single spaces within a line and single line ends:
-#: there, tokens can reach over a space and the text is encoded as a whole.
-UNEVEN = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]|\s\s|^\s|\s$")
+#: there, tokens can reach over a space and the text is encoded as a whole. So
+#: are texts with NUL, which marks the cuts between words.
+UNEVEN = re.compile(r"[^\S \n]|[\0\x1c-\x1f\x85]|\s\s|^\s|\s$")
 #: Pieces of one length that are ranked by one task.
 RANKED = 200_000
 
 
-def load_encoder(ranks: bytes):
-    """A function from texts to token ids (little-endian 32-bit numbers), for a
-    vocabulary written as lines of base64 token and rank."""
-    import tiktoken
+class Encoder:
+    """Token ids of texts, as little-endian 32-bit numbers, for a vocabulary
+    written as lines of base64 token and rank.
+
+    Sent to the tasks by broadcast, so each Python worker builds the vocabulary
+    once and remembers encoded words from one task to the next."""
+
+    def __init__(self, ranks: bytes):
+        self.ranks = ranks
 
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    @cached_property
+    def pieces(self) -> list[bytes]:
+        return [base64.b64decode(line.split()[0]) for line in self.ranks.splitlines()]
 
-    def encoded(text: str) -> bytes:
-        return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+    @cached_property
+    def known(self) -> Memo:
+        import tiktoken
 
-    known = Memo(encoded)
+        merges = {piece: rank for rank, piece in enumerate(self.pieces)}
+        encode = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={}).encode_ordinary
 
-    def encode(text: str) -> bytes:
+        def encoded(text: str) -> bytes:
+            ids = encode(text)
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        return Memo(encoded, 1_000_000)
+
+    def encode(self, text: str) -> bytes:
         if UNEVEN.search(text):
-            return encoded(text)
+            return self.known.function(text)
         # no token reaches over a single space, so words are encoded once each
-        first, *rest = text.split(" ")
-        return b"".join([known[first], *[known[" " + word] for word in rest]])
-
-    return encode
+        return b"".join(map(self.known.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
 
 def read_ranks(tokenizer_dir: str, name: str = "byte_bpe_50k.tiktoken") -> bytes:
@@ -79,15 +93,15 @@ def token_pieces(docs: DataFrame, ranks: bytes, text: str = "text", size: int =
     schema = docs.select(*kept).schema
     for name, kind in fields.items():
         schema = schema.add(name, _parse_datatype_string(kind))
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
     last = np.uint32(end).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(shared.value)
+        encode = shared.value.encode
         for batch in batches:
             row, rows = [], []
             for i, value in enumerate(batch.column(text).to_pylist()):
-                ids = encode(value or "") + last if value else last
+                ids = encode(value) + last if value else last
                 n = len(ids) // 4
                 cuts = [0, *range(n % size or size, n + 1, size)] if n > size else [0, n]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):

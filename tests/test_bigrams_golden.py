@@ -29,7 +29,7 @@ def test_drop_keeps_good_lines(lines):
 
 def test_strict_parse_fails_on_bad_line(lines):
     with pytest.raises(Exception, match="unreadable corpus line"):
-        bg.parse_ngram_lines_strict(lines).collect()
+        bg.parse_ngram_lines_strict(lines).select("w1").take(1)
     good = lines.where(~F.col("line").isin("short line", "the cat\t2003\tx\t1\t1"))
     assert bg.parse_ngram_lines_strict(good).count() == 11
 

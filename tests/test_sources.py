@@ -73,6 +73,18 @@ def test_archive_upsert_replaces_whole_archives(spark, tmp_path):
     assert got == [(1, "a", "b", 7), (2, "x", "y", 3)]
 
 
+def test_delivered_archive_without_rows_is_emptied(spark, tmp_path):
+    path, kind = str(tmp_path / "store"), "archive INT, w1 STRING, w2 STRING, n BIGINT"
+    models.write_models_per_archive(spark.createDataFrame([(1, "a", "b", 5), (2, "x", "y", 3), (3, "p", "q", 1)], kind),
+                                    f"{path}/version=0", keep_others=False)
+    delivered = spark.createDataFrame([(1,), (2,)], "archive INT")
+    incoming = spark.createDataFrame([(1, "a", "c", 7)], kind)
+    for _ in range(2):
+        models.replace_archives(spark, path, delivered, incoming)
+        now = models.read_models_per_archive(spark, models.current_version(spark, path))
+        assert sorted(map(tuple, now.collect())) == [(1, "a", "c", 7), (3, "p", "q", 1)]
+
+
 def test_lookup_reads_one_partition(spark, tmp_path):
     model = spark.createDataFrame([("the", "cat", 2), ("the", "dog", 1), ("The", "end", 1),
                                    ("to", "be", 4), ("a", "b", 1), ("9", "x", 1)], schemas.BIGRAMS)

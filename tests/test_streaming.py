@@ -148,3 +148,36 @@ def test_published_panes_can_be_dropped(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == batch_report(spark, rows, 120)
     left = sorted(os.listdir(out + "/panes"))
     assert "hour=473352" not in left and any(h.startswith("hour=") for h in left)
+
+
+def test_ingest_takes_files_in_any_order(spark, tmp_path):
+    rows = sorted(feed_rows(), key=lambda r: (r[2], r[0]))
+    # the oldest statuses come last, and one status comes again in a later file
+    parts = [rows[160:], rows[80:160] + rows[200:201], rows[:80]]
+    feed = str(tmp_path / "feed")
+    os.makedirs(feed)
+    for k, part in enumerate(parts):
+        _write_one(spark, spark.createDataFrame(part, schemas.STATUSES), feed, k)
+    posts = ingest.run_status_ingest(spark, feed, str(tmp_path / "o"), str(tmp_path / "c"), max_files_per_trigger=1)
+    assert sorted(r.post_id for r in posts.collect()) == list(range(240))
+    late = trends.run_late_side_output(spark, feed, str(tmp_path / "l"), str(tmp_path / "lc"), max_files_per_trigger=1)
+    assert [r.status_id for r in late.collect()] == [100]
+
+
+def test_tag_summary_can_run_again(spark, tmp_path):
+    feed = write_feed(spark, str(tmp_path / "feed"), feed_rows(), files=2)
+    args = (spark, feed, str(tmp_path / "o"), str(tmp_path / "c"))
+    first = sorted(map(tuple, trends.run_tag_summary_stream(*args).collect()))
+    again = sorted(map(tuple, trends.run_tag_summary_stream(*args).collect()))
+    assert again == first and len({r[:2] for r in again}) == len(again)
+
+
+def test_trends_go_on_after_a_finished_replay(spark, tmp_path):
+    rows = sorted(feed_rows(), key=lambda r: (r[2], r[0]))
+    feed, out, ckpt = (str(tmp_path / x) for x in ("feed", "o", "c"))
+    os.makedirs(feed)
+    _write_one(spark, spark.createDataFrame(rows[:120], schemas.STATUSES), feed, 0)
+    trends.run_trend_stream(spark, feed, out, ckpt, 120)
+    _write_one(spark, spark.createDataFrame(rows[120:], schemas.STATUSES), feed, 1)
+    got = trends.run_trend_stream(spark, feed, out, ckpt, 120, drain=False)
+    assert got.groupBy("window_end", "rank").count().where("count > 1").count() == 0

@@ -88,3 +88,17 @@ def test_hot_word_spreads_over_cells(spark):
     stats, cells = wk.sampling_table(edges, True)
     per_cell = cells.groupBy("cell").count().agg(F.max("count")).collect()[0][0]
     assert cells.count() <= 2 * 1000 and per_cell <= 8
+
+
+def test_sampling_does_not_depend_on_exchange_reuse(spark):
+    edges = spark.range(20_000).selectExpr("'w' AS w1", "concat('s', lpad(id, 6, '0')) AS w2", "1 + id % 3 AS n")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        _, cells = wk.sampling_table(edges)
+        ranges = sorted({(r.w2, r.lo, r.hi) for r in cells.collect()})
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    at = 0
+    for i, (word, lo, hi) in enumerate(ranges):
+        assert (lo, hi) == (at, at + 1 + i % 3), word
+        at = hi

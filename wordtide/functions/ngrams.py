@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIELD = r"[^ \t\n\r\x0B\f]+"
-INTEGER = r"^[+-]?[0-9]+$"
+INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def fields(line: str | Column = "line") -> Column:

@@ -28,6 +28,13 @@ def bucket_of_initial(init: Column) -> Column:
     return expr.cast("int")
 
 
+def lookup_place(word: str | Column = "w1") -> tuple[Column, Column]:
+    """(bucket, initial) of a word in a store for lookups. Words that start with
+    no ASCII letter have a place of their own there: group 0, initial ``_``."""
+    init = initial(word)
+    return F.coalesce(bucket_of_initial(init), F.lit(0)), F.coalesce(init, F.lit("_"))
+
+
 def bucket_of_whole_word(word: str | Column = "w1") -> Column:
     """Group chosen by comparing the whole word with the range ends, as byte
     strings. Multi-character words starting with the last letter of a range

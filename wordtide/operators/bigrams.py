@@ -29,13 +29,13 @@ def parse_ngram_lines(lines: DataFrame) -> DataFrame:
 def parse_ngram_lines_strict(lines: DataFrame) -> DataFrame:
     """As :func:`parse_ngram_lines`, but any unreadable line fails the job.
 
-    The error is raised inside the scan, so an action or a write over the
-    result aborts as a whole and commits nothing.
+    All lines are checked before anything is returned, so no later selection
+    or limit can get past a bad one.
     """
-    p = parse_lines(lines)
-    checked = F.when(F.col("good"), F.col("match_count")).otherwise(
-        F.raise_error(F.concat(F.lit("unreadable corpus line: "), F.col("line"))).cast("long"))
-    return p.select("shard", "member", "w1", "w2", "year", checked.alias("match_count"))
+    bad = ngram_line_quarantine(lines).select("line").first()
+    if bad is not None:
+        raise ValueError(f"unreadable corpus line: {bad.line}")
+    return parse_ngram_lines(lines)
 
 
 def ngram_line_quarantine(lines: DataFrame) -> DataFrame:

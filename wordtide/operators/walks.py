@@ -31,9 +31,10 @@ def _running_weights(edges: DataFrame) -> DataFrame:
     The prefix sum is computed in two levels so that a first word with a huge
     fan-out is not sorted in a single task: edges are range partitioned on
     (w1, w2), summed within each (partition, w1) chunk, and each chunk is
-    offset by the totals of the same word's earlier chunks.
+    offset by the totals of the same word's earlier chunks. Both sums must see
+    the same chunks, so the partitioned edges are saved first.
     """
-    parts = edges.repartitionByRange("w1", "w2").withColumn("chunk", F.spark_partition_id())
+    parts = materialize(edges.repartitionByRange("w1", "w2").withColumn("chunk", F.spark_partition_id()))
     local = parts.withColumn(
         "local_hi", F.sum("wt").over(Window.partitionBy("chunk", "w1").orderBy("w2")))
     chunk_totals = parts.groupBy("w1", "chunk").agg(F.sum("wt").alias("chunk_total"))
@@ -121,10 +122,6 @@ def advance(frontier: DataFrame, cells: DataFrame, seed: int = 42) -> DataFrame:
 
 STEP_SCHEMA = "walk_id BIGINT, word STRING, max_words INT, total BIGINT, width BIGINT"
 
-# A frontier with at most this many walks (about 40 bytes each) is broadcast
-# to the sampling table; larger frontiers are shuffled to it instead.
-BROADCAST_WALKS = 250_000
-
 
 def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, run_dir: str,
                    weighted: bool = True, seed: int = 42) -> DataFrame:
@@ -157,8 +154,6 @@ def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, ru
         frontier = (spark.read.schema(STEP_SCHEMA).parquet(step_path(s))
                     .where((F.col("max_words") > s + 1) & F.col("total").isNotNull())
                     .withColumn("step", F.lit(s)))
-        if rows <= BROADCAST_WALKS:
-            frontier = F.broadcast(frontier)
         seen = Observation(f"walk-step-{s}")
         nxt = advance(frontier, cells, seed).observe(seen, F.count(F.lit(1)).alias("rows"))
         nxt.write.mode("overwrite").parquet(step_path(s + 1))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions import formats
+from wordtide.functions import formats, routing
 from wordtide.operators import bigrams as bg
 from wordtide.session import materialize, scratch_path
 from wordtide.sources import models as store
@@ -103,7 +103,7 @@ def cumulative_archive_snapshots(spark: SparkSession, data_dir: str) -> DataFram
                  .groupBy("shard", "w1", "w2").agg(F.sum("match_count").alias("n")))
     path = scratch_path(spark, "snapshots")
     (bg.cumulative_snapshots(per_shard, lines.select("shard"))
-     .repartition("shard", "w1").sortWithinPartitions("shard", "w1", "w2")
+     .repartitionByRange("shard", "w1", "w2").sortWithinPartitions("shard", "w1", "w2")
      .write.mode("overwrite").partitionBy("shard").parquet(path))
     snap = spark.read.schema("w1 STRING, w2 STRING, n BIGINT, shard INT").parquet(path)
     return snap.select("shard", "w1", "w2", "n")
@@ -112,19 +112,20 @@ def cumulative_archive_snapshots(spark: SparkSession, data_dir: str) -> DataFram
 def model_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold newly parsed archives into the per-archive model store.
 
-    The store starts as the saved successor maps, one folder per archive.
-    Incoming archives replace their folders wholesale (dynamic partition
-    overwrite), so a re-delivered archive never double counts; applying the
-    same upsert twice leaves the same store.
+    The store starts as the saved successor maps. Each upsert writes a new
+    version in which the delivered archives are replaced as a whole, even one
+    whose lines are all unreadable. So a re-delivered archive never counts
+    twice, and applying the same upsert again leaves the same rows.
     """
     path = scratch_path(spark, "archive-models")
     existing = (bg.flatten_successors(_maps(spark, data_dir))
                 .groupBy("archive", "w1", "w2").agg(F.sum("n").cast("long").alias("n")))
-    store.write_models_per_archive(existing, path)
-    incoming = bg.per_archive_counts(bg.parse_ngram_lines(_lines(spark, data_dir)))
-    store.write_models_per_archive(incoming, path)
-    store.write_models_per_archive(incoming, path)
-    return store.read_models_per_archive(spark, path)
+    store.write_models_per_archive(existing, f"{path}/version=0", keep_others=False)
+    lines = _lines(spark, data_dir)
+    incoming = bg.per_archive_counts(bg.parse_ngram_lines(lines))
+    delivered = lines.select(F.col("shard").alias("archive"))
+    store.replace_archives(spark, path, delivered, incoming)
+    return store.read_models_per_archive(spark, store.replace_archives(spark, path, delivered, incoming))
 
 
 # --- saved archive models -----------------------------------------------------
@@ -181,7 +182,9 @@ def lookup_successors(spark: SparkSession, data_dir: str, word: str = LOOKUP_WOR
     """Build the per-initial store and look one word up in it, opening only
     the word's partition."""
     path = scratch_path(spark, "by-initial")
-    store.write_by_initial(bg.route_by_initial(merged_model(spark, data_dir)), path)
+    bucket, initial = routing.lookup_place()
+    placed = merged_model(spark, data_dir).withColumns({"bucket": bucket, "initial": initial})
+    store.write_by_initial(placed, path)
     return store.lookup_successors(spark, path, word)
 
 

@@ -32,14 +32,17 @@ def sample_next_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sample_next(spark, data_dir, weighted=True)
 
 
-def mumble_walks_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
+def mumble_walks_uniform(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Walks that draw every successor alike. Calling again with the same
+    ``run_dir`` continues a stopped run; by default each call is a new run."""
     return wk.generate_walks(spark, _seeds(spark, data_dir), merged_model(spark, data_dir),
-                             scratch_path(spark, "walks"), weighted=False, seed=SEED)
+                             run_dir or scratch_path(spark, "walks"), weighted=False, seed=SEED)
 
 
-def mumble_walks_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+def mumble_walks_weighted(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """As :func:`mumble_walks_uniform`, with successors drawn by their counts."""
     return wk.generate_walks(spark, _seeds(spark, data_dir), merged_model(spark, data_dir),
-                             scratch_path(spark, "walks"), weighted=True, seed=SEED)
+                             run_dir or scratch_path(spark, "walks"), weighted=True, seed=SEED)
 
 
 def sentences(walks: DataFrame) -> DataFrame:

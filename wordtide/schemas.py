@@ -56,10 +56,10 @@ BIGRAMS = T.StructType([
 # The corpus as tab-delimited objects: five declared fields, no quoting.
 NGRAM_OBJECT = T.StructType([
     T.StructField("ngram", T.StringType()),
-    T.StructField("year", T.StringType()),
-    T.StructField("match_count", T.StringType()),
-    T.StructField("page_count", T.StringType()),
-    T.StructField("volume_count", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("match_count", T.LongType()),
+    T.StructField("page_count", T.LongType()),
+    T.StructField("volume_count", T.LongType()),
 ])
 
 TABLES = {

@@ -40,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         current = warehouse.rstrip("/") + "/_wordtide_checkpoints"
         sc.setCheckpointDir(current)

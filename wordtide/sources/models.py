@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide import schemas
 from wordtide.functions import routing
+from wordtide.sources import paths
 
 
 def write_model(bigrams: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -23,14 +24,15 @@ def read_model(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema(schemas.BIGRAMS).parquet(*paths)
 
 
-def write_models_per_archive(per_archive: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_models_per_archive(per_archive: DataFrame, path: str, mode: str = "overwrite",
+                             keep_others: bool = True) -> None:
     """Save (archive, w1, w2, n) with one folder per archive. In 'overwrite'
-    mode with dynamic partition overwrite, only the archives present in the
-    input are replaced; all other archives keep their files."""
+    mode only the archives present in the input are replaced and all others
+    keep their files, unless ``keep_others`` is off."""
     (per_archive.select("archive", "w1", "w2", "n")
-     .repartition("archive", "w1")
+     .repartitionByRange("archive", "w1", "w2")
      .sortWithinPartitions("archive", "w1", "w2")
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic" if keep_others else "static")
      .partitionBy("archive").parquet(path))
 
 
@@ -42,6 +44,22 @@ def read_models_per_archive(spark: SparkSession, path: str) -> DataFrame:
     return df.select(archive.cast("int").alias("archive"), "w1", "w2", "n")
 
 
+def replace_archives(spark: SparkSession, path: str, delivered: DataFrame, incoming: DataFrame) -> str:
+    """Replace whole archives in a versioned store and return the new version's
+    folder. Every archive in ``delivered`` (column ``archive``) loses its old rows, even when
+    ``incoming`` has none for it. Readers see a version once it is complete."""
+    held = read_models_per_archive(spark, current_version(spark, path))
+    rows = held.join(delivered.select("archive").distinct(), "archive", "left_anti").unionByName(incoming)
+    new = f"{path}/version={max(paths.partition_values(spark, path, 'version')) + 1}"
+    write_models_per_archive(rows, new, keep_others=False)
+    return new
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of a store's newest complete version."""
+    return f"{path}/version={max(paths.partition_values(spark, path, 'version'))}"
+
+
 def write_by_initial(routed: DataFrame, path: str, mode: str = "overwrite",
                      fmt: str = "parquet") -> None:
     """Write routed edges with one folder per (bucket, initial).
@@ -72,11 +90,9 @@ def lookup_successors(spark: SparkSession, path: str, word: str) -> DataFrame:
     The word's initial and bucket are derived up front, so partition pruning
     opens only that folder and the w1 filter is pushed into the Parquet scan.
     """
-    init = routing.initial(F.lit(word))
+    bucket, init = routing.lookup_place(F.lit(word))
     store = read_by_initial(spark, path)
-    return (store.where((F.col("initial") == init)
-                        & (F.col("bucket") == routing.bucket_of_initial(init))
-                        & (F.col("w1") == F.lit(word)))
+    return (store.where((F.col("initial") == init) & (F.col("bucket") == bucket) & (F.col("w1") == F.lit(word)))
             .select("w2", "n"))
 
 
@@ -92,9 +108,9 @@ def read_letter_files(spark: SparkSession, path: str, word: str) -> DataFrame:
             .load(path)
             .where((F.col("initial") == init) & (F.col("bucket") == routing.bucket_of_initial(init))))
     line = F.col("value")
-    pair = F.regexp_extract(line, r"^(.*)\t[^\t]*$", 1)
-    count = F.regexp_extract(line, r"\t([^\t]*)$", 1)
+    pair = F.regexp_extract(line, r"(?s)^(.*)\t[^\t]*\z", 1)
+    count = F.regexp_extract(line, r"\t([^\t]*)\z", 1)
     w1 = F.regexp_extract(pair, r"^([^ ]*) ", 1)
-    w2 = F.regexp_extract(pair, r"^[^ ]* (.*)$", 1)
+    w2 = F.regexp_extract(pair, r"(?s)^[^ ]* (.*)\z", 1)
     return (text.select(w1.alias("w1"), w2.alias("w2"), count.cast("long").alias("n"))
             .where(F.col("w1") == F.lit(word)).select("w2", "n"))

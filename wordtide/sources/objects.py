@@ -1,31 +1,38 @@
-"""Corpus objects read as tab-delimited records with a declared layout.
-
-Fields are split on the tab character only, with no quoting: double quotes
-are ordinary characters. The five declared fields are ngram, year,
-match_count, page_count and volume_count; extra fields are ignored and
-missing ones are null. Numbers must be plain integers (optional sign, ASCII
-digits, in range) or they read as null. Partition folders (key=value) under
-the root become columns, as with any Spark file source.
+"""Objects of delimited records, read with a declared schema.
+
+Fields are split on the separator only, with no quoting: double quotes are
+ordinary characters. Extra fields are ignored and missing ones are null.
+Whole numbers must be plain (optional sign, ASCII digits, in range) or they
+read as null, as does any other value that its declared type can't hold.
+Partition folders (key=value) under the root become columns, as with any
+Spark file source.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from wordtide import schemas
 from wordtide.functions.ngrams import plain_integer
 
-NUMERIC_FIELDS = [("year", "int"), ("match_count", "bigint"), ("page_count", "bigint"),
-                  ("volume_count", "bigint")]
+
+def _typed(text: Column, field: StructField) -> Column:
+    kind = field.dataType
+    if isinstance(kind, StringType):
+        return text
+    if isinstance(kind, IntegralType):
+        return plain_integer(text, kind.simpleString())
+    return text.try_cast(kind)
 
 
-def scan_tab_objects(spark: SparkSession, root: str, sep: str = "\t") -> DataFrame:
-    """Records of every object under ``root``, fields split on ``sep``."""
+def scan_tab_objects(spark: SparkSession, root: str, sep: str = "\t",
+                     schema: StructType = schemas.NGRAM_OBJECT) -> DataFrame:
+    """Records of every object under ``root``, fields split on ``sep`` and
+    typed by ``schema``; by default the fields of a 2-gram corpus."""
     raw = spark.read.option("lineSep", "\n").text(root)
     partition_cols = [c for c in raw.columns if c != "value"]
     pattern = r"\Q" + sep.replace(r"\E", r"\E\\E\Q") + r"\E"
     record = F.split(F.regexp_replace(F.col("value"), r"\r\z", ""), pattern, -1)
-    cols = [F.get(record, 0).alias("ngram")]
-    cols += [plain_integer(F.get(record, i + 1), kind).alias(name)
-             for i, (name, kind) in enumerate(NUMERIC_FIELDS)]
-    return raw.select(*partition_cols, *cols)
+    return raw.select(*partition_cols, *[_typed(F.get(record, i), f).alias(f.name) for i, f in enumerate(schema)])

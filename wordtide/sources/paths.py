@@ -12,6 +12,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute path in its file system, without the system's name."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

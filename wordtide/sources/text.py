@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.sources import paths
+
 
 def scan_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root``, tagged by the file's path.
@@ -18,8 +20,8 @@ def scan_text_lines(spark: SparkSession, root: str) -> DataFrame:
             .text(root))
     # The file path is a URI: decode its escapes, keeping '+' literal.
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    base = root.rstrip("/")
-    relative = F.regexp_extract(file_path, r"^(?:file:)?(?:/+)?" + _literal(base.lstrip("/")) + r"(/.*)$", 1)
+    base = paths.full_path(spark, root).rstrip("/")
+    relative = F.regexp_extract(file_path, r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?" + _literal(base) + r"(/.*)\z", 1)
     return text.select(relative.alias("path"),
                        F.regexp_replace(F.col("value"), r"\r\z", "").alias("line"))
 

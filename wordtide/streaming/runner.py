@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -48,17 +47,6 @@ def run(query: StreamingQuery, run_for_s: float | None = None,
     return query
 
 
-def watermark_seconds(query: StreamingQuery) -> int | None:
-    """The query's last event-time watermark in epoch seconds (None if it
-    never set one)."""
-    for progress in reversed(query.recentProgress or []):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            ts = dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
-            return int(ts.timestamp())
-    return None
-
-
 def start(spark, writer: DataStreamWriter, state_partitions: int | None = None,
           **settings: str) -> StreamingQuery:
     """Start a query with its own state partition count and settings.

@@ -109,6 +109,6 @@ def cut_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     gaps = F.concat(F.regexp_extract_all(F.col(text), F.lit(CASED_BREAKS), F.lit(0)), F.array(F.lit("")))
     # text that opens with a separator has an empty part before its first word
     shift = F.when(F.get(parts, 0) == "", 1).otherwise(0)
-    pieces = F.zip_with(parts, gaps, F.concat)
+    pieces = F.zip_with(parts, gaps, lambda word, gap: F.concat(word, gap))
     kept = F.filter(pieces, lambda _, i: ~F.exists("_cut", lambda s: (i - shift >= s["start"]) & (i - shift < s["end"])))
     return joined.withColumn(text, F.when(F.col("_cut").isNull(), F.col(text)).otherwise(F.array_join(kept, ""))).select(cols)

@@ -67,9 +67,9 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text", train_docs: i
              .groupBy("lang", "term").agg(F.count("*").alias("n")).persist())
     padded = F.concat(F.lit(" "), "term", F.lit(" "))
     sizes = F.explode(F.sequence(F.lit(1), F.lit(LONGEST))).alias("size")
-    pieces = (words.select("lang", "n", padded.alias("w"), sizes).where(F.length("w") >= F.col("size"))
-              .select("lang", "n", F.explode(F.transform(F.sequence(F.lit(1), F.length("w") - F.col("size") + 1),
-                                                         lambda i: F.substring("w", i, F.col("size")))).alias("term"))
+    pieces = (words.select("lang", "n", F.split(padded, "").alias("w"), sizes).where(F.size("w") >= F.col("size"))
+              .select("lang", "n", F.explode(F.transform(F.sequence(F.lit(1), F.size("w") - F.col("size") + 1),
+                                                         lambda i: F.array_join(F.slice("w", i, F.col("size")), ""))).alias("term"))
               .groupBy("lang", "term").agg(F.sum("n").alias("n")))
 
     def frequent(table: DataFrame) -> dict[str, dict[str, int]]:

@@ -98,6 +98,10 @@ class Lattice:
         """The pieces' probabilities; their mere beginnings have 0."""
         return {piece[:n]: 0.0 for piece in self.chances for n in range(1, len(piece))} | self.chances
 
+    @cached_property
+    def longest(self) -> int:
+        return max(map(len, self.chances))
+
     @cached_property
     def known(self) -> Memo:
         return Memo(self.score, 1_000_000)
@@ -106,13 +110,15 @@ class Lattice:
         """Log10 of the summed probability of all ways to cut ``unit``. Sums that
         get too small for a float are scaled up, and the scale is kept as a log."""
         get, size, log_scale = self.pieces.get, len(unit), 0.0
+        longest = self.longest
         reach = [1.0] + [0.0] * size
         for start in range(size):
             here = reach[start]
             if not here:
                 continue
             if here < TINY:
-                reach[start:] = [r / here for r in reach[start:]]
+                ahead = slice(start, start + longest)  # nothing is reached beyond
+                reach[ahead] = [r / here for r in reach[ahead]]
                 log_scale += math.log10(here)
                 here = 1.0
             for end in range(start + 1, size + 1):

@@ -55,7 +55,7 @@ def rebalanced_map(shard_of: list[int], sizes: list[int], shards: int) -> list[i
     """An edited map for ``shards`` shards, moving few slots.
 
     Slots of removed shards, and those that overfull shards can spare, go to
-    the lightest shards; all others stay where they are."""
+    the new shards, or to the lightest where there are none; all others stay."""
     target = sum(sizes) / shards
     load = [0] * shards
     out, moving = list(shard_of), []
@@ -65,7 +65,8 @@ def rebalanced_map(shard_of: list[int], sizes: list[int], shards: int) -> list[i
             load[shard] += sizes[slot]
         else:
             moving.append(slot)
-    lightest = [(n, shard) for shard, n in enumerate(load)]
+    new = range(max(shard_of) + 1, shards)
+    lightest = [(load[shard], shard) for shard in new or range(shards)]
     heapq.heapify(lightest)
     for slot in moving:
         n, shard = heapq.heappop(lightest)

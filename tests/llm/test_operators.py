@@ -83,11 +83,12 @@ def test_columns_are_added_to_every_row(spark, docs):
     assert packed.where("piece = 0").count() == n
 
 
-def test_rebalancing_moves_few_slots(spark, tmp_path):
+def test_rebalancing_moves_few_bytes(spark, tmp_path):
     sizes = [(7 * i) % 23 + 1 for i in range(512)]
     first = sharding.even_map(sizes, 4)
     grown = sharding.rebalanced_map(first, sizes, 5)
-    assert all(a == b or b == 4 for a, b in zip(first, grown)) and 80 < sum(a != b for a, b in zip(first, grown)) < 125
+    assert all(a == b or b == 4 for a, b in zip(first, grown))
+    assert sum(n for n, a, b in zip(sizes, first, grown) if a != b) == pytest.approx(sum(sizes) / 5, rel=0.02)
     path = str(tmp_path / "map")
     sharding.save_map(spark, path, 0, first)
     sharding.save_map(spark, path, 1, grown)

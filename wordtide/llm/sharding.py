@@ -52,7 +52,7 @@ def even_map(sizes: list[int], shards: int) -> list[int]:
 
 
 def rebalanced_map(shard_of: list[int], sizes: list[int], shards: int) -> list[int]:
-    """An edited map for ``shards`` shards, moving few slots.
+    """An edited map for ``shards`` shards, moving few bytes.
 
     Slots of removed shards, and those that overfull shards can spare, go to
     the new shards, or to the lightest where there are none; all others stay."""

@@ -83,6 +83,11 @@ def test_columns_are_added_to_every_row(spark, docs):
     assert packed.where("piece = 0").count() == n
 
 
+def test_numbers_are_not_letters():
+    model = language.LanguageModel({"half": {"en": 1}}, {}, ["en"])
+    assert language.WORD.findall("½ half² Ⅷ 12_") == ["half"] and model.word_scores("half").shape == (1,)
+
+
 def test_rebalancing_moves_few_bytes(spark, tmp_path):
     sizes = [(7 * i) % 23 + 1 for i in range(512)]
     first = sharding.even_map(sizes, 4)

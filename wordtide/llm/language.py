@@ -11,9 +11,8 @@ language is null teach nothing.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ TRAIN_DOCS = 20_000
 #: Most words, and most character pieces, that the model holds.
 TERMS = 100_000
 LONGEST = 4
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 
 
 class LanguageModel:

@@ -145,3 +145,16 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
         results.append((sorted(wn.windowed_details(occ, 1800).collect()),
                         sorted(wn.ranked_report(occ, 120, 1800, 5).collect())))
     assert results[0] == results[1]
+
+
+def test_long_details_reach_over_time_blocks(spark):
+    # one made-up hot tag, posted every 70 seconds for three hours
+    posts = [[i, 70 * i, f"a{i}", f"#hot @m{i}"] for i in range(155)]
+    occ = po.tag_occurrences(statuses(spark, posts, repeat=()))
+    found = {r.window_end: r for r in wn.windowed_details(occ, 1800).collect()}
+    assert len(found) == (70 * 154 // 10 * 10 + 1800) // 10
+    for end, r in found.items():
+        inside = [i for i in range(155) if end - 1800 <= E0 + 70 * i < end]
+        assert r.n == len(inside)
+        assert r.authors == ",".join(f"a{i}" for i in inside)
+        assert r.mentions == " ".join(f"@m{i}" for i in inside)

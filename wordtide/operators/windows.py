@@ -96,12 +96,8 @@ def _concat_panes(parts: str = "parts") -> list:
 def windowed_details(occ: DataFrame, length_s: int, slide_s: int = SLIDE_S) -> DataFrame:
     """(window_end, tag, n, authors, mentions) for every window and tag.
 
-    Short windows copy each pane's partial to its windows and regroup. Long
-    windows avoid shipping copies of the pane strings: pane rows and one
-    marker row per window end meet in a single shuffle by tag, and each
-    marker gathers the panes of its window with a range-framed list, in time
-    order. A tag has at most one pane row and one marker per slide, so a hot
-    tag's partition is bounded by the time span, not by its volume.
+    Short windows copy each pane's partial to its windows and regroup; long
+    ones gather it with ``details_in_blocks``.
     """
     details = pane_details(occ, slide_s)
     if length_s // slide_s <= MAX_COPIES:
@@ -112,17 +108,30 @@ def windowed_details(occ: DataFrame, length_s: int, slide_s: int = SLIDE_S) -> D
                      F.collect_list(F.struct("pane", "authors", "mentions")).alias("parts"))
                 .select("window_end", "tag", "n", *_concat_panes()))
     ends = running_window_sums(details.select("pane", "tag", "n"), length_s, slide_s)
-    part_type = "struct<pane:bigint,authors:string,mentions:string>"
-    markers = ends.select("tag", (F.col("window_end") - F.lit(slide_s)).alias("t"), "window_end", "n",
-                          F.lit(None).cast(part_type).alias("part"))
-    panes = details.select("tag", F.col("pane").alias("t"), F.lit(None).cast("long").alias("window_end"),
-                           F.lit(None).cast("long").alias("n"),
-                           F.struct("pane", "authors", "mentions").alias("part"))
-    frame = Window.partitionBy("tag").orderBy("t").rangeBetween(-(length_s - slide_s), 0)
-    return (markers.unionByName(panes)
+    return details_in_blocks(ends, details, length_s, slide_s, carry=("n",))
+
+
+def details_in_blocks(keys: DataFrame, details: DataFrame, length_s: int,
+                      slide_s: int = SLIDE_S, carry: tuple = ()) -> DataFrame:
+    """Attach authors and mentions over ``length_s`` to many (window_end, tag) keys.
+
+    Keys and panes meet in one shuffle, and each key gathers the panes of its
+    window with a range-framed list, in time order. Time is cut into blocks as
+    long as a window, so a window reaches into two blocks at most: each pane
+    goes to its own block and the next, and a hot tag is spread over as many
+    tasks as there are blocks.
+    """
+    block = F.floor(F.col("t") / F.lit(length_s))
+    part = F.struct("pane", "authors", "mentions")
+    panes = (details.select("tag", F.col("pane").alias("t"), part.alias("part"))
+             .withColumn("block", F.explode(F.array(block, block + 1))))
+    wanted = (keys.select("tag", (F.col("window_end") - F.lit(slide_s)).alias("t"), "window_end", *carry)
+              .withColumn("block", block))
+    frame = Window.partitionBy("tag", "block").orderBy("t").rangeBetween(-(length_s - slide_s), 0)
+    return (wanted.unionByName(panes, allowMissingColumns=True)
             .withColumn("parts", F.collect_list("part").over(frame))
             .where(F.col("window_end").isNotNull())
-            .select("window_end", "tag", "n", *_concat_panes()))
+            .select("window_end", "tag", *carry, *_concat_panes()))
 
 
 def details_for(keys: DataFrame, details: DataFrame, length_s: int,

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.operators import lines as ln
+from wordtide.session import materialize
 from wordtide.sources.tables import read_table
 from wordtide.sources.text import scan_text_lines
 
@@ -27,7 +28,7 @@ def line_needle_counts(spark: SparkSession, root: str, needles: list[str] = PAIR
     cached, and count the lines containing each needle, one count per needle.
 
     The scan is materialised into the cache first; each count then reads the
-    cached lines only.
+    cached lines only. The counts are stored, so the cache can be released.
     """
     lines = scan_text_lines(spark, root).select("line").persist(StorageLevel.MEMORY_AND_DISK)
     lines.count()
@@ -35,4 +36,6 @@ def line_needle_counts(spark: SparkSession, root: str, needles: list[str] = PAIR
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    out = materialize(out)
+    lines.unpersist()
     return out

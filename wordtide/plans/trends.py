@@ -80,7 +80,7 @@ def join_tag_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     last 2 minutes. Details are gathered only for the surviving keys."""
     details = wn.pane_details(_occurrences(spark, data_dir))
     counts = wn.counts_from_panes(details.select("pane", "tag", "n"), SHORT_S)
-    return wn.details_for(counts, details, LONG_S, carry=("n",)).select(
+    return wn.details_in_blocks(counts, details, LONG_S, carry=("n",)).select(
         "window_end", "tag", "n", "authors", "mentions")
 
 

@@ -20,8 +20,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.session import materialize
-
 # Ship this module's task functions by value, so executors need not have the
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -93,8 +91,6 @@ def count_min_estimates(items: DataFrame, keys: list[str], value: str, width: in
               .groupBy(F.col("c.row").alias("row"), F.col("c.col").alias("col"))
               .agg(F.sum(F.when(F.col("v") > 0, F.col("v")).otherwise(0)).alias("pos"),
                    F.sum(F.when(F.col("v") < 0, -F.col("v")).otherwise(0)).alias("neg")))
-    # small and looked up once per row of the sketch, so built only once
-    sketch = materialize(sketch)
     pairs = items.select(*keys).distinct().select(
         *keys, *[cell(i).alias(f"col{i}") for i in range(depth)])
     for i in range(depth):

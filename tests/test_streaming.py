@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtide import schemas
 from wordtide.operators import posts as po
+from wordtide.operators import windows as wn
 from wordtide.streaming import corpus, ingest, trends
 
 EPOCH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -51,7 +52,7 @@ def _write_one(spark, df, folder, k):
 def batch_report(spark, rows, length):
     df = spark.createDataFrame(rows, schemas.STATUSES)
     summary = trends.batch_summary(df, length, length)
-    return sorted(tuple(r) for r in trends.rank_windows(summary).collect())
+    return sorted(tuple(r) for r in trends.rank_columns(wn.top_n(summary)).collect())
 
 
 def test_stream_equals_batch_after_restart(spark, tmp_path):

@@ -120,10 +120,27 @@ def test_random_strings_are_told_from_identifiers(spark):
     samples = spark.createDataFrame([(s, True) for s in secret] + [(s, False) for s in names * 10], "string STRING, random BOOLEAN")
     ratio = secret_scan.train_ratio(samples)
     docs = spark.createDataFrame([(1, "use k8Wq2TzL5vXn9RbY3mPd now"), (2, "see configurationFactoryHandler now")], "doc_id BIGINT, text STRING")
-    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secret_scan.find_secrets(docs, ratio, threshold=0.2).collect()}
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secret_scan.find_secrets(docs, ratio).collect()}
     assert found == {1: [(4, 3, 24)], 2: []}
 
 
+def test_secrets_of_any_alphabet_are_found(spark):
+    # made-up credentials
+    draw = random.Random(2)
+    known = ["".join(draw.choices(a, k=40)) for a in (string.ascii_letters + string.digits, "0123456789abcdef") for _ in range(3000)]
+    ordinary = [*PROSE.split(), *map(str, range(10**6, 10**6 + 10**5, 97)), "github", "credential", "for_deploy"] * 5
+    ratio = secret_scan.train_ratio(spark.createDataFrame(
+        [(s, True) for s in known] + [(s, False) for s in ordinary], "string STRING, random BOOLEAN"))
+    hidden = ["".join(draw.choices(a, k=32)) for a in (string.ascii_uppercase + string.digits, string.ascii_letters + string.digits,
+                                                       string.ascii_lowercase + string.digits) for _ in range(30)]
+    written = [*hidden, *(f"github_credential_for_deploy={s[:12]}" for s in hidden)]  # short values too
+    plain_text = [PROSE.replace(" ", "_"), "github_credential_for_deploy=moranmorel", "1000970100194010"]
+    docs = spark.createDataFrame([(i, f"use {s} now") for i, s in enumerate(written + plain_text)], "doc_id BIGINT, text STRING")
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secret_scan.find_secrets(docs, ratio).collect()}
+    missed = [s for i, s in enumerate(written) if found[i] != [(4, 3, 4 + len(s))]]
+    assert not missed and not any(found[len(written) + i] for i in range(len(plain_text)))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5)]
     found = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT")).collect()}

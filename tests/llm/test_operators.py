@@ -61,6 +61,13 @@ def test_near_copies_leave_one_row_of_each_group(docs):
         assert kept[1, PROSE] == 1 and (None, PROSE) not in kept and kept[2, None] == 1 and (3, "") not in kept
 
 
+def test_near_copies_need_no_ids(spark):
+    rows = [(None, PROSE), (None, OTHER), (None, PROSE), (7, "some text under the id of seven"), (7, "quite another one with the same id"),
+            (7, "some text under the id of seven")]
+    kept = simhash_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    assert texts(kept) == Counter(set(rows))
+
+
 def test_lines(docs):
     kept = line_dedup.drop_repeated_lines(docs)
     assert kept.count() == docs.count()

@@ -147,23 +147,25 @@ def fingerprint_links(prints: DataFrame, distance: int = 4) -> DataFrame:
 
 def group_near_copies(prints: DataFrame, doc_id: str = "doc_id", distance: int = 4) -> DataFrame:
     """All rows and columns with ``component_id``, the smallest document id in the
-    row's group. Needs the column ``fingerprint``; the input is stored once."""
+    row's group, and ``component``, a fingerprint that stands for the group. Where
+    ids are null or repeat, only the latter tells groups apart. Needs the column
+    ``fingerprint``; the input is stored once."""
     prints = stored(prints, "fingerprints")
     classes = stored(prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(doc_id).alias("first")), "classes")
     roots = connected_components(fingerprint_links(classes, distance))
     linked = classes.join(roots, classes.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = linked.join(smallest, "root").select("fp", "component_id")
+    labels = linked.join(smallest, "root").select("fp", "component_id", F.col("root").alias("component"))
     return prints.join(labels, prints.fingerprint == labels.fp).drop("fp")
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
                      distance: int = 4, seed: int = 42) -> DataFrame:
     """One document of each group of near-copies, the one with the smallest id,
-    with all its columns. Of rows that repeat that id, one stays."""
+    with all its columns. Of rows in the group that repeat that id, one stays."""
     keyed = with_fingerprint(docs.withColumn("_row", F.monotonically_increasing_id()), text, shingle, seed)
     keyed = stored(keyed, "fingerprinted")
     groups = group_near_copies(keyed.select("_row", F.col(doc_id).alias("_id"), "fingerprint"), "_id", distance)
-    keep = (groups.groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("best"))
+    keep = (groups.groupBy("component").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("best"))
             .select(F.col("best._row").alias("_row")))
     return keyed.join(keep, "_row", "left_semi").select(docs.columns)

@@ -114,7 +114,6 @@ def test_near_copies(spark, data_dir):
 
 def test_packing(spark, data_dir):
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
     docs = table(data_dir, "documents")
     ids = {d["doc_id"]: [*e.ids, 0] for d, e in zip(docs, encoder.encode_batch([d["text"] or "" for d in docs], add_special_tokens=False))}
     found = queries.packed_sequences(spark, data_dir).collect()

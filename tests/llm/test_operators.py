@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm import brute_force as plain
 from wordtide.llm import (chat, components, decontamination, language, line_dedup, lm_scoring, packing, quality,
@@ -162,6 +163,15 @@ def test_crowded_cells_lose_no_link(spark, monkeypatch):
     assert found == plain.components(prints)
 
 
+def test_spelled_out_tokens_are_encoded_as_such(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    rows = ["<|endoftext|>", "one <|endoftext|> two", "a<|endoftext|>b\n<|endoftext|><|endoftext|>  c", "ends in  <|endoftext|>\n", "<|endoftext |>"]
+    made = packing.token_pieces(spark.createDataFrame([(t,) for t in rows], "text STRING"), packing.read_ranks(folder))
+    found = {r.text: [*memoryview(r.ids).cast("I")] for r in made.collect()}
+    assert found == {t: [*whole.encode(t, add_special_tokens=False).ids, packing.END] for t in rows}
+
+
 def test_best_fit_fills_sequences():
     counts = {n: 1 + n * 7 % 5 for n in range(1, 65)}
     used = Counter()

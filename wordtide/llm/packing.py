@@ -33,6 +33,8 @@ from wordtide.llm.common import ARROW, Memo, stored
 
 SEQUENCE = 2048
 END = 0
+#: Tokens that the vocabulary has besides its ranked ones, numbered after them.
+ADDED = ("<|endoftext|>",)
 #: How a byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space other than single spaces within a line and single line ends:
@@ -45,13 +47,14 @@ RANKED = 200_000
 
 class Encoder:
     """Token ids of texts, as little-endian 32-bit numbers, for a vocabulary
-    written as lines of base64 token and rank.
+    written as lines of base64 token and rank. Where a text spells out one of
+    the ``added`` tokens, that is a single token.
 
     Sent to the tasks by broadcast, so each Python worker builds the vocabulary
     once and remembers encoded words from one task to the next."""
 
-    def __init__(self, ranks: bytes):
-        self.ranks = ranks
+    def __init__(self, ranks: bytes, added: tuple[str, ...] = ()):
+        self.ranks, self.added = ranks, added
 
     @cached_property
     def pieces(self) -> list[bytes]:
@@ -62,10 +65,12 @@ class Encoder:
         import tiktoken
 
         merges = {piece: rank for rank, piece in enumerate(self.pieces)}
-        encode = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+        added = {token: len(merges) + i for i, token in enumerate(self.added)}
+        vocabulary = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=added)
 
         def encoded(text: str) -> bytes:
-            ids = encode(text)
+            spelled = any(token in text for token in added)
+            ids = vocabulary.encode(text, allowed_special="all") if spelled else vocabulary.encode_ordinary(text)
             return struct.pack(f"<{len(ids)}I", *ids)
 
         return Memo(encoded, 1_000_000)
@@ -93,7 +98,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, text: str = "text", size: int =
     schema = docs.select(*kept).schema
     for name, kind in fields.items():
         schema = schema.add(name, _parse_datatype_string(kind))
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks, ADDED))
     last = np.uint32(end).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

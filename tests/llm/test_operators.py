@@ -96,6 +96,15 @@ def test_numbers_are_not_letters():
     assert language.WORD.findall("½ half² Ⅷ 12_") == ["half"] and model.word_scores("half").shape == (1,)
 
 
+def test_rare_languages_are_learned(spark):
+    common, rare = PROSE.split(), "zuq wix yoz quj zuq wix yoz quj"
+    rows = [(" ".join(common[i % 32:i % 32 + 32]), "aa") for i in range(3000)] + [(rare, "zz")]
+    model = language.train(spark.createDataFrame(rows, "text STRING, lang STRING"), train_docs=100, terms=20)
+    assert model.languages == ["aa", "zz"] and set(rare.split()) <= set(model.words)
+    seen = language.detect_language(spark.createDataFrame([("wix zuq",), (PROSE,)], "text STRING"), model)
+    assert [r.lang_pred for r in seen.collect()] == ["zz", "aa"]
+
+
 def test_rebalancing_moves_few_bytes(spark, tmp_path):
     sizes = [(7 * i) % 23 + 1 for i in range(512)]
     first = sharding.even_map(sizes, 4)

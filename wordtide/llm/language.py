@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.common import Memo, map_texts
 
-#: Labelled documents that the model learns from, at most (about).
+#: Labelled documents of each language that the model learns from, at most (about).
 TRAIN_DOCS = 20_000
 #: Most words, and most character pieces, that the model holds.
 TERMS = 100_000
@@ -58,12 +58,15 @@ class LanguageModel:
 
 def train(docs: DataFrame, lang: str = "lang", text: str = "text", train_docs: int = TRAIN_DOCS,
           terms: int = TERMS) -> LanguageModel:
-    """Learn from labelled documents; a sample of about ``train_docs`` of them
-    where there are more. At most ``terms`` words and as many pieces are kept."""
+    """Learn from labelled documents; of a language with more than ``train_docs``,
+    from a sample of about so many. At most ``terms`` words and as many pieces are
+    kept, those that are most frequent within some language."""
     labelled = docs.select(F.col(lang).alias("lang"), F.lower(text).alias("t")).where("lang is not null and t is not null")
-    labelled = labelled.sample(min(1.0, train_docs / max(1, labelled.count())), seed=5)
+    fractions = {r.lang: min(1.0, train_docs / r["count"]) for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.sampleBy("lang", fractions, seed=5)
     words = (labelled.select("lang", F.explode(F.split("t", r"[^\p{L}]+")).alias("term")).where("term <> ''")
              .groupBy("lang", "term").agg(F.count("*").alias("n")).persist())
+    sizes_by_lang = words.groupBy("lang").agg(F.sum("n").alias("lang_size"))
     padded = F.concat(F.lit(" "), "term", F.lit(" "))
     sizes = F.explode(F.sequence(F.lit(1), F.lit(LONGEST))).alias("size")
     pieces = (words.select("lang", "n", F.split(padded, "").alias("w"), sizes).where(F.size("w") >= F.col("size"))
@@ -72,10 +75,12 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text", train_docs: i
               .groupBy("lang", "term").agg(F.sum("n").alias("n")))
 
     def frequent(table: DataFrame) -> dict[str, dict[str, int]]:
-        """The most frequent terms with their counts by language."""
-        rows = (table.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"),
-                                          F.sum("n").alias("total"))
-                .where("total > 1").orderBy(F.desc("total"), "term").limit(terms).select("term", "by_lang").collect())
+        """The most frequent terms with their counts by language. A term counts by
+        its share in the language that uses it most, so no language crowds out another."""
+        rows = (table.join(F.broadcast(sizes_by_lang), "lang").groupBy("term")
+                .agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"),
+                     F.sum("n").alias("total"), F.max(F.col("n") / F.col("lang_size")).alias("share"))
+                .where("total > 1").orderBy(F.desc("share"), "term").limit(terms).select("term", "by_lang").collect())
         return {r.term: r.by_lang for r in rows}
 
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())

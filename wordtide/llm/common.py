@@ -39,8 +39,10 @@ def number_array(values: list, kind: str) -> Column:
 
 
 RARE = "array<struct<word:string,n:int>>"
+RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
 ARROW = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(),
-         "binary": pa.binary(), RARE: pa.list_(pa.struct([("word", pa.string()), ("n", pa.int32())]))}
+         "binary": pa.binary(), RARE: pa.list_(pa.struct([("word", pa.string()), ("n", pa.int32())])),
+         RUNS: pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))}
 
 
 def map_texts(docs: DataFrame, text: str, make: Callable[[], Callable[[list], list[list]]],

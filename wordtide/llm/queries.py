@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm import (chat, decontamination, language, line_dedup, lm_scoring, packing, quality, secret_scan,
-                          sharding, simhash_dedup)
+from wordtide.llm import (chat, decontamination, language, line_dedup, lm_scoring, packing, periodic_runs, quality,
+                          secret_scan, sharding, simhash_dedup)
 
 SHARDS = 16
 
@@ -121,3 +121,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document, or of its pieces, in training sequences."""
     pieces = packing.token_pieces(_texts(spark, data_dir), _ranks(), keep_text=False)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Passages of each document that loop, the one with the most repeats first
+    of all, to find broken exports and generated text that got stuck."""
+    found = periodic_runs.find_runs(documents.select("doc_id", "text"), keep_text=False)
+    more = lambda a, b: a["length"] * b["period"] - b["length"] * a["period"]  # compares length / period exactly
+    order = F.array_sort("runs", lambda a, b: F.when(more(a, b) != 0, F.signum(more(b, a))).when(
+        a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(F.signum(a["period"] - b["period"])).cast("int"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(
+        ",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return (found.withColumn("most", F.get(order, 0))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                    F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                    _digest(F.array_join(lines, "")).alias("runs_sha256"), _digest("collapsed").alias("collapsed_sha256")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm import (chat, decontamination, language, line_dedup, lm_scoring, packing, periodic_runs, quality,
-                          secret_scan, sharding, simhash_dedup)
+                          ranked_search, secret_scan, sharding, simhash_dedup)
 
 SHARDS = 16
 
@@ -136,3 +136,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
             .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
                     F.expr("1000 * most.length div most.period").alias("exponent_milli"),
                     _digest(F.array_join(lines, "")).alias("runs_sha256"), _digest("collapsed").alias("collapsed_sha256")))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to see from where a
+    model may know it in other words."""
+    return ranked_search.search(_texts(spark, data_dir), _table(spark, data_dir, "benchmark", "item_id", "text"))

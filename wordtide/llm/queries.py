@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm import (chat, decontamination, language, line_dedup, lm_scoring, packing, periodic_runs, quality,
-                          ranked_search, secret_scan, sharding, simhash_dedup)
+from wordtide.llm import (chat, decontamination, embedding_groups, language, line_dedup, lm_scoring, packing,
+                          periodic_runs, quality, ranked_search, secret_scan, sharding, simhash_dedup)
 
 SHARDS = 16
 
@@ -142,3 +142,8 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best, to see from where a
     model may know it in other words."""
     return ranked_search.search(_texts(spark, data_dir), _table(spark, data_dir, "benchmark", "item_id", "text"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that are nearly the same, to keep one of each."""
+    return embedding_groups.group_vectors(_table(spark, data_dir, "embeddings", "vec_id", "embedding", "label"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wordtide import schemas
 from wordtide.operators import posts as po
 from wordtide.operators import windows as wn
-from wordtide.streaming import corpus, ingest, trends
+from wordtide.streaming import corpus, ingest, live, trends
 
 EPOCH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -182,3 +182,25 @@ def test_trends_go_on_after_a_finished_replay(spark, tmp_path):
     _write_one(spark, spark.createDataFrame(rows[120:], schemas.STATUSES), feed, 1)
     got = trends.run_trend_stream(spark, feed, out, ckpt, 120, drain=False)
     assert got.groupBy("window_end", "rank").count().where("count > 1").count() == 0
+
+
+def live_reports(spark, rows, length):
+    """The reports of one horizon, computed in batch over arrival times."""
+    statuses = trends.timed_by(spark.createDataFrame(rows, schemas.STATUSES), "received_at")
+    summary = trends.batch_summary(statuses, length, length)
+    return {(length, *r) for r in trends.rank_columns(wn.top_n(summary)).collect()}
+
+
+def test_live_reports_appear_during_the_run(spark, tmp_path):
+    rows = feed_rows()
+    feed = write_feed(spark, str(tmp_path / "feed"), rows, files=4)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    expected = live_reports(spark, rows, 120) | live_reports(spark, rows, 1800)
+    # stopped by time: part of the windows is published, and nothing else
+    first = {tuple(r) for r in live.run_live_reports(spark, feed, out, checkpoint, run_for_s=25, max_files_per_trigger=1).collect()}
+    assert first and first < expected
+    text = spark.read.text(f"{out}/h=1800/reports").first().value
+    assert text.startswith("Top 5 hashtags over the last 30-minute window ending")
+    # the next run goes on to the end of the input
+    done = [tuple(r) for r in live.run_live_reports(spark, feed, out, checkpoint, max_files_per_trigger=4).collect()]
+    assert len(done) == len(expected) and set(done) == expected

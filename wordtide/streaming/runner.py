@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 TRIGGER_INTERVAL = "10 seconds"
 
 
-def with_trigger(writer: DataStreamWriter, until_end: bool) -> DataStreamWriter:
+def with_trigger(writer: DataStreamWriter, until_end: bool, live: bool = False) -> DataStreamWriter:
     """Every 10 seconds for a live feed; ``until_end`` replays what is there
-    in as many batches as the source's rate limit asks for, then stops."""
-    if until_end:
+    in as many batches as the source's rate limit asks for, then stops. A replay
+    can keep the live feed's pace (``live``); :func:`follow` then ends it."""
+    if until_end and not live:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=TRIGGER_INTERVAL)
 
@@ -47,6 +49,30 @@ def run(query: StreamingQuery, run_for_s: float | None = None,
     return query
 
 
+def follow(query: StreamingQuery, run_for_s: float | None = None) -> bool:
+    """Let a query run on its trigger until it has taken in all its input, or
+    for ``run_for_s`` seconds, then stop it. Returns whether it reached the end."""
+    ended = threading.Event()
+
+    def wait() -> None:
+        try:
+            query.processAllAvailable()
+            ended.set()
+        except Exception:
+            if query.isActive:
+                raise
+
+    waiter = threading.Thread(target=wait, daemon=True)
+    waiter.start()
+    waiter.join(run_for_s)
+    # stopping ends the wait as well, so look first
+    reached, failure = ended.is_set(), query.exception()
+    query.stop()
+    if failure is not None:
+        raise failure
+    return reached
+
+
 def start(spark, writer: DataStreamWriter, state_partitions: int | None = None,
           **settings: str) -> StreamingQuery:
     """Start a query with its own state partition count and settings.

@@ -64,4 +64,10 @@ def assert_same(df, data_dir: str, sql: str) -> None:
     assert s_cols == d_cols, (s_cols, d_cols)
     assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
     for a, b in zip(s_rows, d_rows):
-        assert a == b, (a, b)
+        assert all(map(_same, a, b)), (a, b)
+
+
+def _same(a, b) -> bool:
+    """Equal values; large floats, where nine decimals are more than doubles hold
+    after a different order of sums, to twelve digits."""
+    return a == b or isinstance(a, float) and isinstance(b, float) and abs(a) > 1 and math.isclose(a, b, rel_tol=1e-12, abs_tol=1.1e-9)

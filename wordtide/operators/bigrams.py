@@ -168,3 +168,81 @@ def cumulative_snapshots(per_shard: DataFrame, shards: DataFrame | None = None)
                     .alias("idx")))
     return (runs.join(ranked.select("idx", "shard"), "idx")
             .select("shard", "w1", "w2", F.col("n").cast("long").alias("n")))
+
+
+def dated_counts(parsed: DataFrame) -> DataFrame:
+    """(w1, w2, year, n) over good lines with a year and a positive count."""
+    return (parsed.where("year IS NOT NULL AND match_count > 0").groupBy("w1", "w2", "year")
+            .agg(F.sum("match_count").alias("n")))
+
+
+def phrase_history(dated: DataFrame) -> DataFrame:
+    """First, last and best year of each word pair, by its share of the year's text.
+
+    Shares are compared as exact fractions, by cross-multiplying whole numbers. A
+    pair holds one entry per year, so its list stays short whatever the corpus.
+    """
+    totals = dated.groupBy("year").agg(F.sum("n").alias("total"))
+    years = F.array_sort(F.collect_list(F.struct(
+        "year", F.col("n").cast("decimal(19,0)").alias("n"), F.col("total").cast("decimal(19,0)").alias("total"))))
+    best = F.aggregate("years", F.get("years", F.lit(0)),
+                       lambda best, y: F.when(y["n"] * best["total"] > best["n"] * y["total"], y).otherwise(best))
+    return (dated.join(totals, "year").groupBy("w1", "w2").agg(years.alias("years")).withColumn("best", best)
+            .select("w1", "w2", F.get("years", F.lit(0))["year"].alias("first_year"), F.element_at("years", -1)["year"].alias("last_year"),
+                    F.col("best.year").alias("peak_year"),
+                    (F.col("best.n").cast("double") / F.col("best.total").cast("double")).alias("peak_share")))
+
+
+def held_out_perplexity(saved: DataFrame, held_out: DataFrame) -> DataFrame:
+    """How well the other archives' model predicts each archive's pairs.
+
+    ``saved`` and ``held_out`` hold (archive, w1, w2, n). The model that leaves an
+    archive out is the merged one less that archive: only the counts of its own
+    edges differ, so no model is built per archive.
+    """
+    def used(n: F.Column) -> F.Column:
+        return F.greatest(n, F.lit(0))
+
+    own = saved.groupBy("archive", "w1", "w2").agg(F.sum("n").alias("own"))
+    merged = own.groupBy("w1", "w2").agg(F.sum("own").alias("all"))
+    totals = merged.groupBy("w1").agg(F.sum(used(F.col("all"))).alias("total"))
+    less = (own.join(merged, ["w1", "w2"]).groupBy("archive", "w1")
+            .agg(F.sum(used(F.col("all")) - used(F.col("all") - F.col("own"))).alias("less")))
+    scored = (held_out.where("n > 0").join(merged, ["w1", "w2"], "left").join(own, ["archive", "w1", "w2"], "left")
+              .withColumn("left", F.col("all") - F.coalesce("own", F.lit(0)))
+              .join(totals, "w1", "left").join(less, ["archive", "w1"], "left"))
+    known = F.col("left") > 0
+    chance = F.col("left") / (F.col("total") - F.coalesce("less", F.lit(0)))
+    logs = F.sum(F.when(known, F.col("n") * F.ln(F.when(known, chance))))
+    n_known = F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0))
+    return (scored.groupBy("archive").agg(F.sum("n").alias("n_pairs"), n_known.alias("n_known"), logs.alias("logs"))
+            .select("archive", "n_pairs", "n_known", F.when(F.col("n_known") > 0, F.exp(-F.col("logs") / F.col("n_known"))).alias("perplexity")))
+
+
+def audit_archives(parsed: DataFrame, maps: DataFrame, expected: DataFrame) -> DataFrame:
+    """Compare each archive's saved model with a recount of its lines.
+
+    ``parsed`` holds all lines with their fields (see :func:`parse_lines`), ``maps``
+    the saved models and ``expected`` the archive numbers that must be reported.
+    Both sides' pairs meet in one aggregate, so what either side lacks shows too.
+    """
+    recounted = per_archive_counts(parsed.where("good")).withColumn("saved", F.lit(False))
+    pairs = (recounted.unionByName(flatten_successors(maps).withColumn("saved", F.lit(True))).groupBy("archive", "w1", "w2")
+             .agg(F.sum(F.when(F.col("saved"), F.col("n"))).alias("s"), F.sum(F.when(~F.col("saved"), F.col("n"))).alias("r"),
+                  F.max(F.col("saved").cast("int")).alias("in_saved"), F.max((~F.col("saved")).cast("int")).alias("in_lines")))
+    zero = F.lit(0).cast("long")
+    parts = [
+        expected.select("archive", *[zero.alias(c) for c in ("n_lines", "n_bad", "n_recounted", "n_saved", "n_equal", "n_maps")]),
+        parsed.groupBy(F.col("shard").alias("archive")).agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(~F.col("good")).alias("n_bad")),
+        pairs.groupBy("archive").agg(F.sum("in_lines").alias("n_recounted"), F.sum("in_saved").alias("n_saved"),
+                                     F.count_if(F.col("s") == F.col("r")).alias("n_equal")),
+        maps.groupBy("archive").agg(F.count(F.lit(1)).alias("n_maps")),
+    ]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part, allowMissingColumns=True)
+    counts = union.groupBy("archive").agg(*[F.sum(c).alias(c) for c in union.columns if c != "archive"])
+    state = (F.when((F.col("n_lines") == 0) & (F.col("n_maps") == 0), "missing").when(F.col("n_maps") == 0, "not_saved")
+             .when(F.col("n_lines") == 0, "no_lines")
+             .when((F.col("n_equal") == F.col("n_recounted")) & (F.col("n_equal") == F.col("n_saved")), "equal").otherwise("different"))
+    return counts.select("archive", "n_lines", "n_bad", "n_recounted", "n_saved", "n_equal", state.alias("state"))

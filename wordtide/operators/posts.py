@@ -83,3 +83,47 @@ def tag_occurrences(statuses: DataFrame, time_col: str = "created_at") -> DataFr
     return posts.select(
         "status_id", F.posexplode("tags").alias("pos", "tag"), "ts", "author", "mentions"
     ).select("status_id", F.col("pos").cast("int").alias("pos"), "ts", "tag", "author", "mentions")
+
+
+def mention_counts(statuses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accounts (account), and (a, b, n): in how many of a's statuses b is mentioned.
+
+    Names are authors' screen names and mentions without their ``@`` and without
+    ``.,:;!?`` at the end. Null and empty names don't count, nor do accounts that
+    mention themselves.
+    """
+    names = F.transform(tk.mentions("text"), lambda m: F.regexp_replace(F.substring(m, 2, 2**31 - 1), r"[.,:;!?]+\z", ""))
+    posts = unique_statuses(statuses.select(
+        "status_id", F.col("user.screen_name").alias("a"),
+        F.array_remove(F.array_distinct(F.coalesce(names, F.array().cast("array<string>"))), "").alias("names")))
+    named = posts.select("a", F.explode("names").alias("b"))
+    accounts = posts.select(F.col("a").alias("account")).union(named.select("b")).where("account <> ''").distinct()
+    return accounts, named.where("a <> '' AND a <> b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+
+
+#: Tags of one status that are paired in place; longer lists are cut up and spread over tasks.
+PAIRED_TAGS = 64
+
+
+def related_tags(statuses: DataFrame) -> DataFrame:
+    """Pairs of tags that share a status, with the statuses that hold both, either
+    and each, as (tag_a, tag_b, n_both, n_a, n_b, overlap)."""
+    tagged = unique_statuses(statuses.select("status_id", F.array_sort(F.array_distinct(tk.hashtags("text"))).alias("tags"))
+                             .where(F.size("tags") > 0))
+    counts = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+
+    def pairs(rows: DataFrame, first: int | F.Column, last: F.Column) -> DataFrame:
+        """Each tag from place ``first`` on, up to ``last``, with all behind it."""
+        at = rows.select("tags", F.explode(F.sequence(F.lit(first) if isinstance(first, int) else first, last)).alias("i"))
+        return at.select(F.get("tags", F.col("i")).alias("tag_a"),
+                         F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("tag_b"))
+
+    few = pairs(tagged.where(F.size("tags").between(2, PAIRED_TAGS)), 0, F.size("tags") - 2)
+    begin = F.explode(F.sequence(F.lit(0), F.size("tags") - 2, F.lit(PAIRED_TAGS))).alias("begin")
+    many = tagged.where(F.size("tags") > PAIRED_TAGS).select("status_id", "tags", begin).repartition("status_id", "begin")
+    many = pairs(many, F.col("begin"), F.least(F.col("begin") + PAIRED_TAGS - 1, F.size("tags") - 2))
+    both = few.union(many).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_both"))
+    return (both.join(counts.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a")), "tag_a")
+            .join(counts.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b")), "tag_b")
+            .select("tag_a", "tag_b", "n_both", "n_a", "n_b",
+                    (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))).alias("overlap")))

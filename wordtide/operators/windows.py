@@ -208,3 +208,25 @@ def tag_reach(occ: DataFrame, length_s: int, n: int = 5, slide_s: int = SLIDE_S)
     return (ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("window_end", F.col("rank").cast("int").alias("rank"), "tag",
                     F.col("authors").cast("long").alias("authors"), F.col("n").cast("long").alias("n")))
+
+
+def ranked_counts(pane_n: DataFrame, length_s: int, n: int = 5, slide_s: int = SLIDE_S) -> DataFrame:
+    """Top ``n`` tags per window without their authors and mentions, from pane counts."""
+    return top_n(counts_from_panes(pane_n, length_s, slide_s), n)
+
+
+def episodes(ranked: DataFrame, slide_s: int = SLIDE_S) -> DataFrame:
+    """Unbroken runs of windows in which a tag is ranked, per ``horizon_s``.
+
+    Windows of a run are one slide apart, so their ends less their places in the
+    tag's history are the same number, which tells runs apart.
+    """
+    place = F.row_number().over(Window.partitionBy("horizon_s", "tag").orderBy("window_end"))
+    # the largest count, and of equal ones the earliest
+    peak = F.max(F.struct("n", (-F.col("window_end")).alias("before")))
+    return (ranked.withColumn("run", F.col("window_end") - slide_s * place)
+            .groupBy("horizon_s", "tag", "run")
+            .agg(F.min("window_end").alias("first_end"), F.max("window_end").alias("last_end"),
+                 F.count(F.lit(1)).alias("n_windows"), F.min("rank").cast("int").alias("best_rank"), peak.alias("peak"))
+            .select("horizon_s", "tag", "first_end", "last_end", "n_windows", "best_rank",
+                    F.col("peak.n").alias("peak_n"), (-F.col("peak.before")).alias("peak_end")))

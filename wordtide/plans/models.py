@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from wordtide.functions import formats, routing
 from wordtide.operators import bigrams as bg
+from wordtide.operators import texts
 from wordtide.session import materialize, scratch_path
 from wordtide.sources import models as store
 from wordtide.sources.tables import read_table
 
 LOOKUP_WORD = "the"
+#: The corpus is delivered in archives numbered from 0.
+ARCHIVES = 100
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,3 +203,32 @@ def export_letter_files(spark: SparkSession, data_dir: str, path: str) -> DataFr
 
 def alphabetize_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_letter_files(spark, data_dir, scratch_path(spark, "letter-files"))
+
+
+# --- own texts, checks and history ----------------------------------------------
+
+def text_files_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a bigram model from text files, so that generated text can imitate them,
+    and write it, replacing any earlier copy; the result is the table as written."""
+    path = scratch_path(spark, "text-model")
+    store.write_model(texts.text_bigrams(read_table(spark, data_dir, "text_lines")), path)
+    return store.read_model(spark, path)
+
+
+def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each corpus archive arrived, and whether its saved model equals a
+    recount of its lines, before models are merged."""
+    expected = spark.range(ARCHIVES).select(F.col("id").cast("int").alias("archive"))
+    return bg.audit_archives(bg.parse_lines(_lines(spark, data_dir)), _maps(spark, data_dir), expected)
+
+
+def phrase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each phrase came into use, was most popular and was last seen."""
+    return bg.phrase_history(bg.dated_counts(bg.parse_ngram_lines(_lines(spark, data_dir))))
+
+
+def walk_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the merged model predicts archives that it has not seen, to compare
+    model builds: each archive's pairs are scored by the model of all others."""
+    held_out = bg.per_archive_counts(bg.parse_ngram_lines(_lines(spark, data_dir)))
+    return bg.held_out_perplexity(bg.flatten_successors(_maps(spark, data_dir)), held_out)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions import formats
+from wordtide.operators import graphs
 from wordtide.operators import posts as po
 from wordtide.operators import windows as wn
 from wordtide.sources.tables import read_table
@@ -123,3 +124,30 @@ def tag_bursts_2min(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_reach_2min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 5 tags per 2-minute window by distinct authors."""
     return wn.tag_reach(_occurrences(spark, data_dir), SHORT_S, TOP_N)
+
+
+def trend_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of trends: when each tag entered the top 5 of either horizon, how
+    long it stayed and how high it rose."""
+    panes = graphs.saved(wn.pane_counts(_occurrences(spark, data_dir)), "pane-counts")
+    parts = [wn.ranked_counts(panes, h, TOP_N).select(F.lit(h).cast("int").alias("horizon_s"), "window_end", "rank", "tag", "n")
+             for h in (SHORT_S, LONG_S)]
+    return wn.episodes(parts[0].unionByName(parts[1]))
+
+
+def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags that stand in the same statuses, to find what belongs together."""
+    return po.related_tags(_statuses(spark, data_dir))
+
+
+def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by influence: a mention counts for more if the account that makes it
+    is itself mentioned by accounts that count."""
+    accounts, mentions = po.mention_counts(_statuses(spark, data_dir))
+    mentions = graphs.saved(mentions, "mentions")
+    links = graphs.outgoing_shares(mentions, "a", "b", "n")
+    scores = graphs.influence(accounts, links)
+    links.unpersist()
+    received = mentions.groupBy(F.col("b").alias("account")).agg(F.sum("n").alias("n_mentions"))
+    return scores.join(received, "account", "left").select(
+        "account", F.coalesce("n_mentions", F.lit(0)).cast("long").alias("n_mentions"), "score")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.operators import graphs
 from wordtide.operators import walks as wk
 from wordtide.plans.models import corpus_model, merged_model
 from wordtide.session import scratch_path
@@ -63,3 +64,13 @@ def corpus_to_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     round), then weighted walks from every start word."""
     return wk.generate_walks(spark, _seeds(spark, data_dir), corpus_model(spark, data_dir),
                              scratch_path(spark, "walks"), weighted=True, seed=SEED)
+
+
+def expected_walk_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often weighted walks from all start words should emit each word, worked
+    out without chance, to check generated text against."""
+    starts = wk.start_words(_seeds(spark, data_dir)).groupBy("word", F.col("max_words").alias("limit")).agg(F.count(F.lit(1)).alias("n"))
+    links = graphs.outgoing_shares(merged_model(spark, data_dir), "w1", "w2", "n")
+    visits = graphs.expected_visits(starts, links)
+    links.unpersist()
+    return visits

@@ -62,6 +62,17 @@ NGRAM_OBJECT = T.StructType([
     T.StructField("volume_count", T.LongType()),
 ])
 
+# A stored copy of the feed: one flat record per status.
+STATUS_OBJECT = T.StructType([
+    T.StructField("status_id", T.LongType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("screen_name", T.StringType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("lang", T.StringType()),
+])
+
 TABLES = {
     "statuses": STATUSES,
     "ngram_lines": NGRAM_LINES,

@@ -1,7 +1,9 @@
 """Objects of delimited records, read with a declared schema.
 
-Fields are split on the separator only, with no quoting: double quotes are
-ordinary characters. Extra fields are ignored and missing ones are null.
+With quoting, a field in quotes can hold separators, line breaks and (doubled)
+quotes; an empty field is null and a quoted empty one is the empty string. Without
+it, fields are split on the separator only and quotes are ordinary characters.
+Extra fields are ignored and missing ones are null.
 Whole numbers must be plain (optional sign, ASCII digits, in range) or they
 read as null, as does any other value that its declared type can't hold.
 Partition folders (key=value) under the root become columns, as with any
@@ -17,6 +19,10 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from wordtide import schemas
 from wordtide.functions.ngrams import plain_integer
 
+#: Stands for an empty field while a quoted object is read, to tell it from a quoted
+#: empty one; no text is equal to it.
+NOTHING = "\0\0"
+
 
 def _typed(text: Column, field: StructField) -> Column:
     kind = field.dataType
@@ -36,3 +42,17 @@ def scan_tab_objects(spark: SparkSession, root: str, sep: str = "\t",
     pattern = r"\Q" + sep.replace(r"\E", r"\E\\E\Q") + r"\E"
     record = F.split(F.regexp_replace(F.col("value"), r"\r\z", ""), pattern, -1)
     return raw.select(*partition_cols, *[_typed(F.get(record, i), f).alias(f.name) for i, f in enumerate(schema)])
+
+
+def scan_objects(spark: SparkSession, root: str, schema: StructType, sep: str = ",", quote: str | None = '"') -> DataFrame:
+    """Records of every object under ``root``, typed by ``schema``.
+
+    A quoted field may run over many lines, so an object with quoting is read by one
+    task from its start; store large tables as several objects. ``quote=None`` reads
+    records without quoting, which are split within objects as well."""
+    if quote is None:
+        return scan_tab_objects(spark, root, sep, schema)
+    text = StructType([StructField(f.name, StringType()) for f in schema])
+    raw = spark.read.schema(text).csv(root, sep=sep, quote=quote, escape=quote, multiLine=True, lineSep="\n", nullValue=NOTHING, emptyValue="",
+                                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1, mode="PERMISSIVE")
+    return raw.select(*[_typed(F.col(f"`{f.name}`"), f).alias(f.name) for f in schema])

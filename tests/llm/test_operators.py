@@ -193,3 +193,15 @@ def test_best_fit_fills_sequences():
         for i in range(upto - rank):
             used[first + i // each] += length
     assert sum(used.values()) == total and max(used.values()) <= 64 and len(used) <= -(-total // 64) + 1
+
+
+def test_every_length_can_be_common(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RANKED", 1)
+    pieces = spark.range(3 * packing.SEQUENCE).selectExpr("id AS doc_id", f"1 + id % {packing.SEQUENCE} AS length")
+    sequences = {}
+    for r in packing.pack(pieces).collect():
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    assert sum(map(len, sequences.values())) == 3 * packing.SEQUENCE
+    for places in sequences.values():
+        places.sort()
+        assert [a + n for a, n in places[:-1]] == [a for a, _ in places[1:]] and places[0][0] == 0 and sum(places[-1]) <= packing.SEQUENCE

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
-from wordtide.llm.common import ARROW, Memo, stored
+from wordtide.llm.common import ARROW, Memo, number_array, stored
 
 SEQUENCE = 2048
 END = 0
@@ -169,10 +169,7 @@ def pack(pieces: DataFrame, length: str = "length", size: int = SEQUENCE) -> Dat
     runs = sorted(best_fit(counts, size))
     # a common length is ranked in parts, so no task sorts more than about RANKED rows
     parts = {n: -(-count // RANKED) for n, count in counts.items()}
-    spread = F.lit(1)
-    for n, k in parts.items():
-        if k > 1:
-            spread = F.when(F.col(length) == n, k).otherwise(spread)
+    spread = F.get(number_array([parts.get(n, 1) for n in range(size + 1)], "int"), F.col(length).cast("int"))
     order = [c for c in pieces.columns if c != length]
     part = F.pmod(F.xxhash64(*order), spread).cast("int")
     parted = pieces.withColumn("_part", part)

@@ -7,7 +7,7 @@ from wordtide.plans import lines, models, trends, walks
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow",
                 "FlatMapGroupsInPandas", "PythonUDF")
 
-JOBS = [trends.top_tags, trends.hashtag_trends_backfill, trends.windowed_tag_details_30min,
+JOBS = [trends.explode_hashtags, trends.top_tags, trends.hashtag_trends_backfill, trends.windowed_tag_details_30min,
         trends.join_tag_horizons, models.bigram_counts, models.transition_probabilities,
         models.top_successors, models.letter_group_balance, lines.count_matching_lines,
         walks.sample_next_weighted]
@@ -24,9 +24,10 @@ def test_no_python_in_plan(spark, small_dir, job):
 
 
 def test_status_scan_reads_only_needed_columns(spark, small_dir):
-    plan = plan_of(trends.top_tags(spark, small_dir))
+    """The occurrences that all trend jobs start from, and that rankings store once."""
+    plan = plan_of(trends.explode_hashtags(spark, small_dir))
     assert "ReadSchema: struct<status_id:bigint,created_at:timestamp,user:struct<screen_name:string>,text:string>" in \
-        trends.top_tags(spark, small_dir)._jdf.queryExecution().explainString(
+        trends.explode_hashtags(spark, small_dir)._jdf.queryExecution().explainString(
             spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "received_at" not in plan and "lang" not in plan
 

@@ -1,6 +1,8 @@
 """Sampling and walks: exact draws, frequencies, stop rules and resume."""
 
 import hashlib
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -78,8 +80,27 @@ def test_walks_resume_from_written_steps(spark, tmp_path):
     seeds = spark.createDataFrame([(i, "the", 6) for i in range(20)], schemas.WALK_SEEDS)
     run = str(tmp_path / "run")
     first = sorted(wk.generate_walks(spark, seeds, model_df(spark), run).collect())
+    # as if the run had been stopped while it wrote step 3
+    for step in range(3, 1 + max(r.step for r in first)):
+        shutil.rmtree(f"{run}/step={step}")
+    os.makedirs(f"{run}/step=3/_temporary")
+    kept = os.stat(f"{run}/step=2/_SUCCESS").st_mtime_ns
     again = sorted(wk.generate_walks(spark, seeds, model_df(spark), run).collect())
-    assert first == again
+    assert first == again and os.stat(f"{run}/step=2/_SUCCESS").st_mtime_ns == kept
+
+
+def test_steps_do_not_shuffle_the_model(spark):
+    stats, cells = wk.sampling_table(model_df(spark))
+    cells = wk.dealt(wk.with_next_stats(cells, stats))
+    frontier = spark.range(5).selectExpr("id AS walk_id", "concat('w', id) AS word", "9 AS max_words", "12L AS total", "4L AS width", "0 AS step")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large frontier
+    try:
+        plan = wk.advance(frontier, cells)._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        cells.unpersist()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1, plan
 
 
 def test_hot_word_spreads_over_cells(spark):

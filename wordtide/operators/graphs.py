@@ -10,14 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wordtide.session import scratch_path
-
-
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to shared storage and read back."""
-    path = scratch_path(df.sparkSession, label) + "/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from wordtide.session import saved
 
 
 def outgoing_shares(edges: DataFrame, a: str, b: str, weight: str) -> DataFrame:

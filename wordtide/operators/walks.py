@@ -17,6 +17,7 @@ Uniform sampling is the same table with every weight set to 1.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,6 +121,17 @@ def advance(frontier: DataFrame, cells: DataFrame, seed: int = 42) -> DataFrame:
                          F.col("next_total").alias("total"), F.col("next_width").alias("width"))
 
 
+def dealt(cells: DataFrame) -> DataFrame:
+    """Cells held by the executors, partitioned and sorted by (word, cell), so that a
+    round's join moves the frontier only. A stated number of partitions keeps them as
+    they are; a saved table alone would be shuffled again in every round. Spark knows
+    how held rows are partitioned only once they are there, so they are counted first."""
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = cells.repartition(parts, "w1", "cell").sortWithinPartitions("w1", "cell").persist(StorageLevel.MEMORY_AND_DISK)
+    held.count()
+    return held
+
+
 STEP_SCHEMA = "walk_id BIGINT, word STRING, max_words INT, total BIGINT, width BIGINT"
 
 
@@ -131,13 +143,13 @@ def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, ru
     round starts, which cuts lineage and lets a stopped run resume: rerunning
     with the same ``run_dir`` continues after the last completed step. The
     model's usable edges are materialised once, and the sampling table built
-    from them is checkpointed once, partitioned by (word, cell) so that each
-    round shuffles only the frontier.
+    from them is checkpointed once and held by the executors (see :func:`dealt`),
+    so that each round shuffles only the frontier.
     """
     model = materialize(bigrams.where(F.col("n") > 0).select("w1", "w2", "n"))
     stats, cells = sampling_table(model, weighted)
     stats = materialize(stats)
-    cells = materialize(with_next_stats(cells, stats).repartition("w1", "cell"))
+    cells = dealt(materialize(with_next_stats(cells, stats)))
 
     def step_path(s: int) -> str:
         return f"{run_dir}/step={s}"
@@ -159,5 +171,6 @@ def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, ru
         nxt.write.mode("overwrite").parquet(step_path(s + 1))
         s += 1
         rows = seen.get["rows"]
+    cells.unpersist()
     walks = spark.read.schema(STEP_SCHEMA + ", step INT").option("basePath", run_dir).parquet(run_dir)
     return walks.select("walk_id", F.col("step").cast("int").alias("step"), "word")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions import panes as P
+from wordtide.session import saved
 
 SLIDE_S = 10
 
@@ -163,16 +164,39 @@ def ranked_report(occ: DataFrame, rank_length_s: int, detail_length_s: int,
     """Top ``n`` tags per window, ranked by their count over ``rank_length_s``,
     with authors and mentions over ``detail_length_s``.
 
-    Counts come from pane partials; details are attached only to the winners.
+    Tags are ranked on their counts, then authors and mentions are gathered for the
+    winners only. Both steps read ``occ``, so callers store it first.
     """
-    details = pane_details(occ, slide_s)
-    counts = counts_from_panes(details.select("pane", "tag", "n"), rank_length_s, slide_s)
-    winners = top_n(counts, n)
-    ranked = details_for(winners, details, detail_length_s, slide_s, carry=("rank", "n"))
+    winners = top_n(counts_from_panes(pane_counts(occ, slide_s), rank_length_s, slide_s), n)
+    winners = saved(winners, "winners")
+    wanted = (winners.select("tag", F.explode(P.panes_of_window("window_end", detail_length_s, slide_s)).alias("p")).distinct())
+    used = occ.withColumn("p", P.pane_start("ts", slide_s)).join(wanted, ["p", "tag"], "left_semi")
+    ranked = details_for(winners, pane_details(used, slide_s), detail_length_s, slide_s, carry=("rank", "n"))
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "tag",
                          F.col("n").cast("long").alias("n"), "authors", "mentions")
 
 
+def rank_changes(panes: DataFrame, late: DataFrame, length_s: int, n: int = 5, slide_s: int = SLIDE_S) -> DataFrame:
+    """What late occurrences change in each window's top ``n``.
+
+    ``panes`` holds the details of all occurrences (see :func:`pane_details`) and
+    ``late`` the counts of the late ones. One row per window and tag ranked with or
+    without them: both ranks and counts, and authors and mentions of all.
+    """
+    both = panes.join(late.select("pane", "tag", F.col("n").alias("n_late")), ["pane", "tag"], "left").fillna(0, ["n_late"])
+    on_time = both.select("pane", "tag", (F.col("n") - F.col("n_late")).alias("n")).where("n > 0")
+
+    def ranks(pane_n: DataFrame, name: str) -> DataFrame:
+        return top_n(counts_from_panes(pane_n, length_s, slide_s), n).select("window_end", "tag", F.col("rank").cast("int").alias(name))
+
+    ranked = saved(ranks(on_time, "rank_on_time").join(ranks(both.select("pane", "tag", "n"), "rank_all"), ["window_end", "tag"], "full"), "ranks")
+    return (ranked.withColumn("pane", F.explode(P.panes_of_window("window_end", length_s, slide_s))).join(both, ["pane", "tag"])
+            .groupBy("window_end", "tag", "rank_on_time", "rank_all")
+            .agg(F.sum(F.col("n") - F.col("n_late")).alias("n_on_time"), F.sum("n").alias("n_all"),
+                 F.collect_list(F.struct("pane", "authors", "mentions")).alias("parts"))
+            .select("window_end", "tag", "rank_on_time", "rank_all", "n_on_time", "n_all", *_concat_panes()))
+
+
 def tag_bursts(occ: DataFrame, length_s: int, n: int = 5, slide_s: int = SLIDE_S) -> DataFrame:
     """Top ``n`` tags per window by growth of their count over the window
     that ended ``length_s`` earlier (0 when the tag was absent then), ties by

@@ -14,6 +14,7 @@ from wordtide.functions import formats
 from wordtide.operators import graphs
 from wordtide.operators import posts as po
 from wordtide.operators import windows as wn
+from wordtide.session import saved, scratch_path
 from wordtide.sources.tables import read_table
 
 SHORT_S = 120
@@ -33,6 +34,11 @@ def _occurrences(spark: SparkSession, data_dir: str, time_col: str = "created_at
     return po.tag_occurrences(st, time_col)
 
 
+def _stored_occurrences(spark: SparkSession, data_dir: str, time_col: str = "created_at") -> DataFrame:
+    """The occurrences from one scan of the feed, for jobs that use them more than once."""
+    return saved(_occurrences(spark, data_dir, time_col), "occurrences")
+
+
 def project_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return po.project_posts(_statuses(spark, data_dir))
 
@@ -86,7 +92,7 @@ def join_tag_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wn.ranked_report(_occurrences(spark, data_dir), SHORT_S, SHORT_S, TOP_N)
+    return wn.ranked_report(_stored_occurrences(spark, data_dir), SHORT_S, SHORT_S, TOP_N)
 
 
 def format_tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,13 +102,13 @@ def format_tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_time_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows placed by received_at instead of created_at; nothing is late."""
-    return wn.ranked_report(_occurrences(spark, data_dir, time_col="received_at"),
+    return wn.ranked_report(_stored_occurrences(spark, data_dir, time_col="received_at"),
                             SHORT_S, SHORT_S, TOP_N)
 
 
 def hashtag_trends_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both horizons' top-5 reports recomputed over the whole stored feed."""
-    occ = _occurrences(spark, data_dir)
+    occ = _stored_occurrences(spark, data_dir)
     parts = [wn.ranked_report(occ, h, h, TOP_N).select(F.lit(h).cast("int").alias("horizon_s"), "*")
              for h in (SHORT_S, LONG_S)]
     return parts[0].unionByName(parts[1])
@@ -129,7 +135,7 @@ def tag_reach_2min(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of trends: when each tag entered the top 5 of either horizon, how
     long it stayed and how high it rose."""
-    panes = graphs.saved(wn.pane_counts(_occurrences(spark, data_dir)), "pane-counts")
+    panes = saved(wn.pane_counts(_occurrences(spark, data_dir)), "pane-counts")
     parts = [wn.ranked_counts(panes, h, TOP_N).select(F.lit(h).cast("int").alias("horizon_s"), "window_end", "rank", "tag", "n")
              for h in (SHORT_S, LONG_S)]
     return wn.episodes(parts[0].unionByName(parts[1]))
@@ -144,10 +150,32 @@ def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts by influence: a mention counts for more if the account that makes it
     is itself mentioned by accounts that count."""
     accounts, mentions = po.mention_counts(_statuses(spark, data_dir))
-    mentions = graphs.saved(mentions, "mentions")
+    mentions = saved(mentions, "mentions")
     links = graphs.outgoing_shares(mentions, "a", "b", "n")
     scores = graphs.influence(accounts, links)
     links.unpersist()
     received = mentions.groupBy(F.col("b").alias("account")).agg(F.sum("n").alias("n_mentions"))
     return scores.join(received, "account", "left").select(
         "account", F.coalesce("n_mentions", F.lit(0)).cast("long").alias("n_mentions"), "score")
+
+
+def replay_late(statuses: DataFrame, reports: str) -> DataFrame:
+    """Fold the quarantined late statuses into the reports of both horizons.
+
+    The corrected reports are written to ``reports`` with authors and mentions.
+    Returns how each ranked tag's place and count differ with and without them."""
+    quarantine = saved(po.late_status_quarantine(statuses).select("status_id"), "late")
+    late = saved(wn.pane_counts(po.tag_occurrences(statuses.join(quarantine, "status_id", "left_semi"))), "late-panes")
+    panes = saved(wn.pane_details(po.tag_occurrences(statuses)), "panes")
+    parts = [wn.rank_changes(panes, late, h, TOP_N).select(F.lit(h).cast("int").alias("horizon_s"), "*") for h in (SHORT_S, LONG_S)]
+    changes = saved(parts[0].unionByName(parts[1]), "rank-changes")
+    (changes.where("rank_all IS NOT NULL").select(
+        "horizon_s", "window_end", F.col("rank_all").alias("rank"), "tag", F.col("n_all").alias("n"), "authors", "mentions",
+        formats.tag_report_line("n_all", "tag", "authors", "mentions").alias("line")).write.mode("overwrite").parquet(reports))
+    return changes.drop("authors", "mentions")
+
+
+def late_status_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the lateness limit changes each window's ranking."""
+    changes = replay_late(_statuses(spark, data_dir), scratch_path(spark, "corrected-reports") + "/reports")
+    return changes.select("horizon_s", "window_end", "tag", "rank_on_time", "rank_all", "n_on_time", "n_all")

@@ -67,3 +67,11 @@ def materialize(df: DataFrame) -> DataFrame:
     saved = df.checkpoint(eager=True)
     df.unpersist()
     return saved
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back, for results that
+    several steps use. Later reads take only the columns they need."""
+    path = scratch_path(df.sparkSession, label) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

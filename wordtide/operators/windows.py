@@ -169,8 +169,7 @@ def ranked_report(occ: DataFrame, rank_length_s: int, detail_length_s: int,
     """
     winners = top_n(counts_from_panes(pane_counts(occ, slide_s), rank_length_s, slide_s), n)
     winners = saved(winners, "winners")
-    wanted = (winners.select("tag", F.explode(P.panes_of_window("window_end", detail_length_s, slide_s)).alias("p")).distinct())
-    used = occ.withColumn("p", P.pane_start("ts", slide_s)).join(wanted, ["p", "tag"], "left_semi")
+    used = occ.join(winners.select("tag").distinct(), "tag", "left_semi")
     ranked = details_for(winners, pane_details(used, slide_s), detail_length_s, slide_s, carry=("rank", "n"))
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "tag",
                          F.col("n").cast("long").alias("n"), "authors", "mentions")

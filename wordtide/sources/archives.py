@@ -49,15 +49,15 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _split_lines(stream, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
     """Lines of a byte stream; only b'\\n' ends a line. A final unterminated
     piece is a line too."""
-    rest = b""
-    while True:
-        chunk = stream.read(chunk_bytes)
-        if not chunk:
-            break
-        parts = (rest + chunk).split(b"\n")
-        rest = parts.pop()
-        yield from parts
-    if rest:
+    open_line = []  # pieces of a line that goes on in the next chunk, joined once
+    while chunk := stream.read(chunk_bytes):
+        first, *others = chunk.split(b"\n")
+        open_line.append(first)
+        if others:
+            yield b"".join(open_line)
+            yield from others[:-1]
+            open_line = others[-1:]
+    if rest := b"".join(open_line):
         yield rest
 
 

@@ -1,5 +1,6 @@
 """Operators on small tables made for the tests, odd rows included."""
 
+import math
 import os
 import random
 import string
@@ -205,3 +206,25 @@ def test_every_length_can_be_common(spark, monkeypatch):
     for places in sequences.values():
         places.sort()
         assert [a + n for a, n in places[:-1]] == [a for a, _ in places[1:]] and places[0][0] == 0 and sum(places[-1]) <= packing.SEQUENCE
+
+
+def all_cuts(text, chances):
+    """Summed probability of all ways to cut ``text`` into pieces."""
+    if not text:
+        return 1.0
+    return sum(chances[text[:n]] * all_cuts(text[n:], chances) for n in range(1, len(text) + 1) if text[:n] in chances)
+
+
+def test_lattice_sums_all_cuts():
+    chances = {b"a": 0.2, b"b": 0.1, b"ab": 0.3, b"ba": 0.05, b"aba": 0.01, b" a": 0.02, b" ": 0.1}
+    cuts = lm_scoring.Lattice(chances)
+    for text in (b"a", b"ab", b"abab", b" abaab", b"bbbaabaabab"):
+        assert cuts.known[text] == pytest.approx(math.log10(all_cuts(text, chances)))
+    assert cuts.score(b"ab" * 5000) == pytest.approx(2 * cuts.score(b"ab" * 2500), rel=0.01)  # far below what a float holds
+
+
+def test_text_without_spaces_is_not_remembered():
+    encoder = packing.Encoder(packing.read_ranks(os.environ["TOKENIZER_DIR"]))
+    long = "ab" * 3000
+    assert encoder.encode(f"one {long} two") == b"".join(map(encoder.known.function, ("one", f" {long}", " two")))
+    assert set(encoder.known) == {"one", " two"}

@@ -69,13 +69,16 @@ def map_texts(docs: DataFrame, text: str, make: Callable[[], Callable[[list], li
 
 
 class Memo(dict):
-    """Remembers a function's results; starts afresh when it holds too many."""
+    """Remembers a function's results; starts afresh when it holds too many. Keys over
+    ``longest`` are not remembered, so text without spaces can't fill the memory."""
 
-    def __init__(self, function: Callable, limit: int = 500_000):
+    def __init__(self, function: Callable, limit: int = 500_000, longest: int | None = None):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.longest = function, limit, longest
 
     def __missing__(self, key):
+        if self.longest and len(key) > self.longest:
+            return self.function(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.function(key)

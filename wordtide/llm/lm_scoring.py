@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.common import RARE, Memo, map_texts, stored
-from wordtide.llm.packing import Encoder
+from wordtide.llm.packing import REMEMBERED, Encoder
 
 SPACE = " \t\n\x0b\f\r"
 UNIT = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
@@ -36,6 +36,8 @@ PSEUDO_COUNT = 0.1
 TINY = 1e-150
 #: Units that a task counts before it passes them on.
 HELD_UNITS = 300_000
+#: Bytes of text after which it does so in any case.
+HELD_BYTES = 64_000_000
 
 
 def _lowered(text: str | None) -> bytes:
@@ -50,12 +52,16 @@ def unit_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
+        held = 0
         for batch in batches:
             for value in batch.column(0).to_pylist():
-                counts.update(UNIT.findall(_lowered(value)))
-                if len(counts) > HELD_UNITS:
+                lowered = _lowered(value)
+                counts.update(UNIT.findall(lowered))
+                held += len(lowered)
+                if len(counts) > HELD_UNITS or held > HELD_BYTES:
                     yield passed_on(counts)
                     counts.clear()
+                    held = 0
         yield passed_on(counts)
 
     return docs.select(text).mapInArrow(run, "unit string, n bigint").groupBy("unit").agg(F.sum("n").alias("n"))
@@ -104,7 +110,7 @@ class Lattice:
 
     @cached_property
     def known(self) -> Memo:
-        return Memo(self.score, 1_000_000)
+        return Memo(self.score, 1_000_000, REMEMBERED)
 
     def score(self, unit: bytes) -> float:
         """Log10 of the summed probability of all ways to cut ``unit``. Sums that

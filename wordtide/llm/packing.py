@@ -41,6 +41,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: there, tokens can reach over a space and the text is encoded as a whole. So
 #: are texts with NUL, which marks the cuts between words.
 UNEVEN = re.compile(r"[^\S \n]|[\0\x1c-\x1f\x85]|\s\s|^\s|\s$")
+#: Longest words whose ids a task remembers.
+REMEMBERED = 64
 #: Pieces of one length that are ranked by one task.
 RANKED = 200_000
 
@@ -73,7 +75,7 @@ class Encoder:
             ids = vocabulary.encode(text, allowed_special="all") if spelled else vocabulary.encode_ordinary(text)
             return struct.pack(f"<{len(ids)}I", *ids)
 
-        return Memo(encoded, 1_000_000)
+        return Memo(encoded, 1_000_000, REMEMBERED)
 
     def encode(self, text: str) -> bytes:
         if UNEVEN.search(text):

@@ -1,6 +1,7 @@
 """Hand-worked hashtag cases: tokenising, windows, ranking and report lines."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -158,3 +159,24 @@ def test_long_details_reach_over_time_blocks(spark):
         assert r.n == len(inside)
         assert r.authors == ",".join(f"a{i}" for i in inside)
         assert r.mentions == " ".join(f"@m{i}" for i in inside)
+
+
+def test_long_lists_of_a_hot_tag_are_spread_over_tasks(spark):
+    # one tag in every pane of an hour; one task must not write its long windows in a row
+    occ = spark.range(360).select(
+        F.timestamp_seconds(F.col("id") * 10).alias("ts"), F.col("id").alias("status_id"), F.lit(0).alias("pos"), F.lit("#hot").alias("tag"),
+        F.concat(F.lit("é"), "id").alias("author"), F.when(F.col("id") % 2 == 0, F.concat(F.lit("@m"), "id")).otherwise("").alias("mentions"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = wn.windowed_details(occ, 1800).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert len(rows) == 539
+    for row in rows:
+        end = row["window_end"] // 10
+        ids = range(max(0, end - 180), min(360, end))
+        assert row["n"] == len(ids)
+        assert row["authors"] == ",".join(f"é{i}" for i in ids)
+        assert row["mentions"] == " ".join(f"@m{i}" for i in ids if i % 2 == 0)
+    assert max(Counter(row["task"] for row in rows).values()) <= 140

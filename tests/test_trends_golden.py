@@ -3,12 +3,14 @@
 import datetime as dt
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from wordtide import schemas
 from wordtide.functions import formats
 from wordtide.operators import posts as po
 from wordtide.operators import windows as wn
+from wordtide.streaming import trends
 
 EPOCH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 E0 = int(EPOCH.timestamp())
@@ -180,3 +182,16 @@ def test_long_lists_of_a_hot_tag_are_spread_over_tasks(spark):
         assert row["authors"] == ",".join(f"é{i}" for i in ids)
         assert row["mentions"] == " ".join(f"@m{i}" for i in ids if i % 2 == 0)
     assert max(Counter(row["task"] for row in rows).values()) <= 140
+
+
+def test_reports_with_long_lists_have_small_row_groups(spark, tmp_path):
+    # random-looking names, made up for the test, so that they stay long when compressed
+    names = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(16_000)), lambda i: F.sha2(F.concat(i.cast("string"), F.lit("-"), F.col("id").cast("string")), 256)), ",")
+    ranked = spark.range(0, 60, 1, 1).select(
+        (F.col("id") * 10).alias("window_end"), F.lit(1).alias("rank"), F.lit("#hot").alias("tag"), F.lit(16_000).cast("long").alias("n"),
+        names.alias("authors"), F.lit("").alias("mentions"), F.lit("line").alias("line"))
+    trends.write_report(ranked, str(tmp_path), "0", 1800)
+    [part] = (tmp_path / "rows" / "batch=0").glob("part-*.parquet")
+    written = pq.ParquetFile(part).metadata
+    assert written.num_rows == 60
+    assert max(written.row_group(i).num_rows for i in range(written.num_row_groups)) <= 40

@@ -1,4 +1,4 @@
-"""Details of short windows against a plain computation."""
+"""Details of short windows against a plain computation, and their cost in shuffles."""
 
 import datetime as dt
 
@@ -24,3 +24,8 @@ def test_windows_across_blocks(spark):
                 want.add((t0 + end, tag, len(held), ",".join(h[2] for h in held), " ".join(h[3] for h in held if h[3])))
     got = [tuple(r) for r in wn.windowed_details(occurrences(spark), 120).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_occurrences_are_shuffled_once(spark):
+    plan = wn.windowed_details(occurrences(spark), 120)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -6,6 +6,7 @@ import random
 import pyarrow.parquet as pq
 
 from wordtide.operators import windows as wn
+from wordtide.streaming import trends
 
 
 def test_long_windows_are_written_in_small_row_groups(spark, tmp_path):
@@ -19,3 +20,14 @@ def test_long_windows_are_written_in_small_row_groups(spark, tmp_path):
     sizes = [f.row_group(i).total_byte_size for f in files for i in range(f.num_row_groups)]
     assert sum(f.num_rows for f in files) == 379
     assert max(sizes) < 32 << 20
+
+
+def test_reports_are_read_few_rows_at_a_time(spark, tmp_path):
+    # lists that compress well, made up for the test: all rows would fit in one row group
+    ranked = spark.range(0, 50, 1, 1).selectExpr("10 * id AS window_end", "1 AS rank", "'#a' AS tag", "id AS n",
+                                                 "repeat('ann,', 100000) AS authors", "'' AS mentions")
+    trends.write_report(ranked, str(tmp_path), "0", 1800)
+    [part] = (tmp_path / "rows" / "batch=0").glob("part-*.parquet")
+    written = pq.ParquetFile(part).metadata
+    assert written.num_rows == 50
+    assert max(written.row_group(i).num_rows for i in range(written.num_row_groups)) <= 2

@@ -31,3 +31,15 @@ def test_reports_are_read_few_rows_at_a_time(spark, tmp_path):
     written = pq.ParquetFile(part).metadata
     assert written.num_rows == 50
     assert max(written.row_group(i).num_rows for i in range(written.num_row_groups)) <= 2
+
+
+def test_reports_store_authors_once(spark, tmp_path):
+    rows = spark.createDataFrame([(10, 1, "#a", 2, "ann,bob", "@x @y")], trends.ROW_SCHEMA).coalesce(1)
+    trends._open_outputs(spark, str(tmp_path))
+    trends.write_report(trends.rank_columns(rows), str(tmp_path), "0", 120)
+    [part] = (tmp_path / "rows" / "batch=0").glob("part-*.parquet")
+    stored = pq.ParquetFile(part)
+    assert "line" not in stored.schema_arrow.names
+    line = "(2,#a||AUTHORS:ann,bob||MENTIONS:[@x, @y])"
+    assert [r.line for r in trends.published_rows(spark, str(tmp_path)).collect()] == [line]
+    assert line in [r.value for r in spark.read.text(f"{tmp_path}/reports").collect()]

@@ -40,6 +40,7 @@ def test_reports_store_authors_once(spark, tmp_path):
     [part] = (tmp_path / "rows" / "batch=0").glob("part-*.parquet")
     stored = pq.ParquetFile(part)
     assert "line" not in stored.schema_arrow.names
+    assert stored.metadata.row_group(0).column(4).compression == "ZSTD"
     line = "(2,#a||AUTHORS:ann,bob||MENTIONS:[@x, @y])"
     assert [r.line for r in trends.published_rows(spark, str(tmp_path)).collect()] == [line]
     assert line in [r.value for r in spark.read.text(f"{tmp_path}/reports").collect()]

@@ -171,6 +171,8 @@ def test_tag_summary_can_run_again(spark, tmp_path):
     first = sorted(map(tuple, trends.run_tag_summary_stream(*args).collect()))
     again = sorted(map(tuple, trends.run_tag_summary_stream(*args).collect()))
     assert again == first and len({r[:2] for r in again}) == len(again)
+    written = glob.glob(str(tmp_path / "o" / "windows" / "part-*"))
+    assert written and all(".zstd." in name for name in written)
 
 
 def test_trends_go_on_after_a_finished_replay(spark, tmp_path):

@@ -44,3 +44,15 @@ def test_reports_store_authors_once(spark, tmp_path):
     line = "(2,#a||AUTHORS:ann,bob||MENTIONS:[@x, @y])"
     assert [r.line for r in trends.published_rows(spark, str(tmp_path)).collect()] == [line]
     assert line in [r.value for r in spark.read.text(f"{tmp_path}/reports").collect()]
+
+
+def test_lists_of_one_group_are_held_at_a_time(spark):
+    start = dt.datetime(2026, 3, 2, 1)
+    occ = spark.createDataFrame([(i, 0, start + dt.timedelta(seconds=10 * i), "#a", "ann", "@x") for i in range(5)],
+                                "status_id BIGINT, pos INT, ts TIMESTAMP, tag STRING, author STRING, mentions STRING")
+    details = wn.windowed_details(occ, 1800)
+    assert len(details.collect()) == 184
+    plan = details._jdf.queryExecution().executedPlan().toString()
+    # a star marks compiled steps, which hold all rows made of a group
+    assert "Generate inline" in plan and ") Generate inline" not in plan
+    assert "SortAggregate" in plan and "ObjectHashAggregate" not in plan

@@ -123,3 +123,21 @@ def test_sampling_does_not_depend_on_exchange_reuse(spark):
     for i, (word, lo, hi) in enumerate(ranges):
         assert (lo, hi) == (at, at + 1 + i % 3), word
         at = hi
+
+
+def test_rounds_read_few_rows_and_draw_the_same(spark, tmp_path):
+    # a word with more edges than a pack holds, one of them far heavier than the others
+    model = {("hot", f"w{i:04d}"): 100_000 if i == 500 else i % 7 + 1 for i in range(1000)} | {(f"w{i:04d}", "hot"): 2 for i in range(1000)}
+    edges = spark.createDataFrame([(a, b, n) for (a, b), n in model.items()], schemas.BIGRAMS)
+    seeds = spark.createDataFrame([(i, "hot", 4) for i in range(300)], schemas.WALK_SEEDS)
+    for weighted in (True, False):
+        _, packs = wk.packed_table(edges, weighted)
+        assert packs.where("w1 = 'hot'").count() < 100
+        want = set()
+        for walk in range(300):
+            word = "hot"
+            for step in range(4):
+                want.add((walk, step, word))
+                word = brute_next(model, word, walk, step, weighted)
+        got = [tuple(r) for r in wk.generate_walks(spark, seeds, edges, str(tmp_path / str(weighted)), weighted).collect()]
+        assert len(got) == len(want) and set(got) == want

@@ -18,7 +18,7 @@ Uniform sampling is the same table with every weight set to 1.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.draws import draw
@@ -26,8 +26,27 @@ from wordtide.session import materialize
 from wordtide.sources import paths
 
 
+def _weighted_edges(bigrams: DataFrame, weighted: bool) -> DataFrame:
+    return bigrams.where(F.col("n") > 0).select(
+        "w1", "w2", (F.col("n") if weighted else F.lit(1).cast("long")).alias("wt"))
+
+
+def _cell_widths(usable: DataFrame, edges_a_cell: int = 1) -> DataFrame:
+    """(w1, total, width) per word with a usable edge."""
+    cells = F.ceil(F.count(F.lit(1)) / edges_a_cell)
+    return (usable.groupBy("w1").agg(F.sum("wt").alias("total"), cells.alias("k"))
+            .select("w1", "total", F.greatest(F.lit(1).cast("long"), F.ceil(F.col("total") / F.col("k")).cast("long")).alias("width")))
+
+
+def _overlapped_cells(lo: Column) -> Column:
+    """One row per cell that [lo, hi) overlaps."""
+    return F.explode(F.sequence(F.floor(lo / F.col("width")).cast("long"),
+                                F.floor((F.col("hi") - 1) / F.col("width")).cast("long"))).alias("cell")
+
+
 def _running_weights(edges: DataFrame) -> DataFrame:
-    """(w1, w2, wt, hi): hi is the running sum of wt per w1 in w2 order.
+    """``edges`` with hi, the running sum of wt per w1 in w2 order, and the edge's
+    ``place`` among those of its word in the same ``chunk``.
 
     The prefix sum is computed in two levels so that a first word with a huge
     fan-out is not sorted in a single task: edges are range partitioned on
@@ -36,8 +55,8 @@ def _running_weights(edges: DataFrame) -> DataFrame:
     the same chunks, so the partitioned edges are saved first.
     """
     parts = materialize(edges.repartitionByRange("w1", "w2").withColumn("chunk", F.spark_partition_id()))
-    local = parts.withColumn(
-        "local_hi", F.sum("wt").over(Window.partitionBy("chunk", "w1").orderBy("w2")))
+    in_order = Window.partitionBy("chunk", "w1").orderBy("w2")
+    local = parts.withColumn("local_hi", F.sum("wt").over(in_order)).withColumn("place", F.row_number().over(in_order))
     chunk_totals = parts.groupBy("w1", "chunk").agg(F.sum("wt").alias("chunk_total"))
     offsets = chunk_totals.withColumn(
         "offset",
@@ -45,7 +64,7 @@ def _running_weights(edges: DataFrame) -> DataFrame:
             Window.partitionBy("w1").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)))
     return (local.join(offsets.select("w1", "chunk", "offset"), ["w1", "chunk"])
-            .select("w1", "w2", "wt", (F.col("offset") + F.col("local_hi")).alias("hi")))
+            .withColumn("hi", F.col("offset") + F.col("local_hi")).drop("offset", "local_hi"))
 
 
 def sampling_table(bigrams: DataFrame, weighted: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -54,20 +73,10 @@ def sampling_table(bigrams: DataFrame, weighted: bool = True) -> tuple[DataFrame
     stats: (w1, total, width) per word with a usable edge.
     cells: (w1, cell, lo, hi, w2), one row per edge and cell it overlaps.
     """
-    usable = bigrams.where(F.col("n") > 0).select(
-        "w1", "w2", (F.col("n") if weighted else F.lit(1).cast("long")).alias("wt"))
-    stats = (usable.groupBy("w1")
-             .agg(F.sum("wt").alias("total"), F.count(F.lit(1)).alias("k"))
-             .select("w1", "total",
-                     F.greatest(F.lit(1).cast("long"),
-                                F.ceil(F.col("total") / F.col("k")).cast("long")).alias("width")))
-    ranged = _running_weights(usable).join(stats, "w1")
+    usable = _weighted_edges(bigrams, weighted)
+    stats = _cell_widths(usable)
     lo = F.col("hi") - F.col("wt")
-    cells = ranged.select(
-        "w1", F.explode(F.sequence(F.floor(lo / F.col("width")).cast("long"),
-                                   F.floor((F.col("hi") - 1) / F.col("width")).cast("long")))
-        .alias("cell"),
-        lo.alias("lo"), "hi", "w2")
+    cells = _running_weights(usable).join(stats, "w1").select("w1", _overlapped_cells(lo), lo.alias("lo"), "hi", "w2")
     return stats, cells
 
 
@@ -99,24 +108,53 @@ def next_step(frontier: DataFrame, stats: DataFrame, cells: DataFrame, seed: int
     return chosen.select("walk_id", (F.col("step") + 1).alias("step"), F.col("w2").alias("word"), *extra)
 
 
-def with_next_stats(cells: DataFrame, stats: DataFrame) -> DataFrame:
-    """Cells that also carry the drawing parameters (total, width) of their
+#: Neighbouring edges of a word that one row of a packed table holds.
+PACK_EDGES = 64
+
+
+def with_next_stats(edges: DataFrame, stats: DataFrame) -> DataFrame:
+    """Edges, or cells, that also carry the drawing parameters (total, width) of their
     next word, null when the next word has no usable edge. A walk that takes
-    such a cell already knows how to draw its following step, so each round
+    such an edge already knows how to draw its following step, so each round
     needs a single join."""
     nxt = stats.select(F.col("w1").alias("w2"), F.col("total").alias("next_total"),
                        F.col("width").alias("next_width"))
-    return cells.join(nxt, "w2", "left")
+    return edges.join(nxt, "w2", "left")
+
+
+def packed_table(bigrams: DataFrame, weighted: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The sampling table for many rounds, with up to ``PACK_EDGES`` edges a row.
+
+    Every round reads the whole table, so it has few rows: a word's neighbouring edges
+    form a pack, and packs, not edges, are listed under the cells they overlap.
+
+    stats: (w1, total, width) per word with a usable edge.
+    packs: (w1, cell, lo, hi, edges), one row per pack and cell it overlaps.
+    """
+    usable = _weighted_edges(bigrams, weighted)
+    stats = materialize(_cell_widths(usable, PACK_EDGES))
+    edge = F.struct((F.col("hi") - F.col("wt")).alias("lo"), "hi", "w2", "next_total", "next_width")
+    packs = (_running_weights(with_next_stats(usable, stats))
+             .groupBy("w1", "chunk", F.floor((F.col("place") - 1) / PACK_EDGES).alias("pack"))
+             .agg(F.min(F.col("hi") - F.col("wt")).alias("lo"), F.max("hi").alias("hi"), F.collect_list(edge).alias("edges")))
+    return stats, packs.join(stats, "w1").select("w1", _overlapped_cells(F.col("lo")), "lo", "hi", "edges")
 
 
 def advance(frontier: DataFrame, cells: DataFrame, seed: int = 42) -> DataFrame:
     """One round for walks that carry their word's (total, width): draw, look
-    the draw up in the word's cell, and carry the next word's parameters."""
+    the draw up in the word's cell, and carry the next word's parameters.
+    A row of ``cells`` holds an edge or a pack of ``edges``."""
     h = draw("walk_id", "step", seed)
     located = (frontier.withColumn("x", F.pmod(h, F.col("total")))
                .withColumn("cell", F.floor(F.col("x") / F.col("width")).cast("long")))
+
+    def holds(lo: Column, hi: Column) -> Column:
+        return (lo <= F.col("x")) & (F.col("x") < hi)
+
     chosen = (located.join(cells, (located["word"] == cells["w1"]) & (located["cell"] == cells["cell"]))
-              .where((F.col("lo") <= F.col("x")) & (F.col("x") < F.col("hi"))))
+              .where(holds(F.col("lo"), F.col("hi"))))
+    if "edges" in cells.columns:
+        chosen = chosen.select("walk_id", "max_words", F.inline(F.filter("edges", lambda e: holds(e["lo"], e["hi"]))))
     return chosen.select("walk_id", F.col("w2").alias("word"), "max_words",
                          F.col("next_total").alias("total"), F.col("next_width").alias("width"))
 
@@ -147,9 +185,8 @@ def generate_walks(spark: SparkSession, seeds: DataFrame, bigrams: DataFrame, ru
     so that each round shuffles only the frontier.
     """
     model = materialize(bigrams.where(F.col("n") > 0).select("w1", "w2", "n"))
-    stats, cells = sampling_table(model, weighted)
-    stats = materialize(stats)
-    cells = dealt(materialize(with_next_stats(cells, stats)))
+    stats, cells = packed_table(model, weighted)
+    cells = dealt(materialize(cells))
 
     def step_path(s: int) -> str:
         return f"{run_dir}/step={s}"

@@ -126,6 +126,19 @@ def test_peak_years_are_compared_exactly(spark):
     assert found == {"a": (1900, 1902, 1902), "x": (1900, 1902, 1900)}
 
 
+def test_only_totals_are_shuffled_by_year(spark):
+    # the first line comes twice, and two lines have no usable year or count
+    lines = spark.createDataFrame([(0, 0, x) for x in (
+        "a b\t1900\t2", "a b\t1900\t2", "a b\t1901\t4", "c d\t1900\t4", "c d\tx\t9", "c d\t1901\t0")],
+        "shard INT, member INT, line STRING")
+    dated = bg.dated_counts(bg.parse_ngram_lines(lines))
+    found = bg.phrase_history(dated)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(year") == 1
+    assert sorted(map(tuple, found.collect())) == [("a", "b", 1900, 1901, 1901, 1.0), ("c", "d", 1900, 1900, 1900, 0.5)]
+    assert bg.phrase_history(dated.limit(0)).count() == 0
+
+
 def test_quoted_objects(spark, tmp_path):
     # made-up records with all that quoting protects
     text = 'id,"a,b","say ""hi""\r\nand\n\tgo "\n7,,""\n8,plain, kept \n9\n"10","\\","x\ry",more\n'

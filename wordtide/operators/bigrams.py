phrase_history: broadcast the yearly totals, shuffle counts by phrase once

Symptom: phrase_history shuffled the counts of all phrases and years three times: to add up lines, to join each year's total, and as lists by phrase.
Evidence: The plan had a sort-merge join on the year, with all counts on one side and one row per year on the other.
Fix: The totals, one row per calendar year, are broadcast. Counts are dealt by phrase as plain rows and gathered into lists where they are.
Effect: at 1 GB of input CPU 912 -> 834 s, shuffle 3.08 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 48 -> 47 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4575 -> 4178 s, shuffle 16.76 -> 10.68 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 77 -> 96 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 944 -> 862 s, shuffle 3.08 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,7 +7,7 @@ word (such as 'the') into one row except where a result asks for exactly that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions import formats, routing
@@ -181,13 +181,19 @@ def phrase_history(dated: DataFrame) -> DataFrame:
 
     Shares are compared as exact fractions, by cross-multiplying whole numbers. A
     pair holds one entry per year, so its list stays short whatever the corpus.
+    There is one total for each calendar year, so totals are broadcast, after the
+    counts have been dealt by pair as plain rows, which are smaller than lists.
     """
     totals = dated.groupBy("year").agg(F.sum("n").alias("total"))
-    years = F.array_sort(F.collect_list(F.struct(
-        "year", F.col("n").cast("decimal(19,0)").alias("n"), F.col("total").cast("decimal(19,0)").alias("total"))))
-    best = F.aggregate("years", F.get("years", F.lit(0)),
-                       lambda best, y: F.when(y["n"] * best["total"] > best["n"] * y["total"], y).otherwise(best))
-    return (dated.join(totals, "year").groupBy("w1", "w2").agg(years.alias("years")).withColumn("best", best)
+    together = dated.repartition("w1", "w2").join(F.broadcast(totals), "year")
+
+    def whole(number: Column) -> Column:
+        return number.cast("decimal(19,0)")
+
+    best = F.aggregate("years", F.get("years", F.lit(0)), lambda best, y: F.when(
+        whole(y["n"]) * whole(best["total"]) > whole(best["n"]) * whole(y["total"]), y).otherwise(best))
+    return (together.groupBy("w1", "w2").agg(F.array_sort(F.collect_list(F.struct("year", "n", "total"))).alias("years"))
+            .withColumn("best", best)
             .select("w1", "w2", F.get("years", F.lit(0))["year"].alias("first_year"), F.element_at("years", -1)["year"].alias("last_year"),
                     F.col("best.year").alias("peak_year"),
                     (F.col("best.n").cast("double") / F.col("best.total").cast("double")).alias("peak_share")))

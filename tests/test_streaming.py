@@ -69,6 +69,34 @@ def test_stream_equals_batch_after_restart(spark, tmp_path):
     assert any(r.value.startswith("Top 5 hashtags over the last 2-minute window") for r in reports)
 
 
+def test_open_windows_are_published_from_one_reading(spark, tmp_path, monkeypatch):
+    rows, seen = feed_rows(), spark.sparkContext.accumulator(0)
+    rows += [(900, EPOCH, EPOCH, None, "#a #b", "en"), (901, EPOCH, EPOCH, ("a", 1), None, "en")]
+
+    def read(spark, source):
+        def see(row):
+            seen.add(1)
+            return row
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(see), schemas.STATUSES)
+
+    monkeypatch.setattr(trends, "read_posts", read)
+    trends._open_outputs(spark, str(tmp_path))
+    trends.drain_open_windows(spark, "", str(tmp_path), None, 120, 120)
+    assert seen.value == len(rows)
+    assert sorted(map(tuple, trends.published_rows(spark, str(tmp_path)).drop("batch").collect())) == batch_report(spark, rows, 120)
+
+
+def test_late_statuses_are_found_in_one_reading(spark, tmp_path):
+    # every fifth status is late, one of them comes again in a later file
+    rows = [(i, c, c + dt.timedelta(minutes=15) if i % 5 == 0 else r, *rest) for i, c, r, *rest in feed_rows()]
+    rows.append((0, EPOCH, EPOCH + dt.timedelta(minutes=50), *rows[0][3:]))
+    feed = write_feed(spark, str(tmp_path / "feed"), rows, files=3)
+    query = trends.late_side_query(spark, feed, str(tmp_path / "o"), str(tmp_path / "c"), max_files_per_trigger=1)
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(rows)
+    assert sorted(r.status_id for r in trends.late_statuses(spark, str(tmp_path / "o")).collect()) == list(range(0, 240, 5))
+
+
 def test_long_horizon_stream_equals_batch(spark, tmp_path):
     rows = feed_rows()
     feed = write_feed(spark, str(tmp_path / "feed"), rows, files=3)

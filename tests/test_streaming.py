@@ -203,6 +203,19 @@ def test_tag_summary_can_run_again(spark, tmp_path):
     assert written and all(".zstd." in name for name in written)
 
 
+def test_written_windows_are_not_read_to_find_the_last(spark, tmp_path, monkeypatch):
+    rows, last_window = feed_rows(), trends._last_window
+    rows += [(900, EPOCH, EPOCH, None, "#a #b", "en"), (901, EPOCH, EPOCH, ("a", 1), None, "en")]
+    feed = write_feed(spark, str(tmp_path / "feed"), rows, files=3)
+    ends = []
+    # without a table, only what the run's batches reported is left to look at
+    monkeypatch.setattr(trends, "_last_window", lambda query, written: ends.append(last_window(query, None)) or ends[0])
+    found = trends.run_tag_summary_stream(spark, feed, str(tmp_path / "o"), str(tmp_path / "c"), max_files_per_trigger=1)
+    expected = trends.batch_summary(spark.createDataFrame(rows, schemas.STATUSES), 120, 120)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.select(found.columns).collect()))
+    assert ends == [spark.read.parquet(str(tmp_path / "o" / "windows")).agg(F.max("window_end")).first()[0]]
+
+
 def test_trends_go_on_after_a_finished_replay(spark, tmp_path):
     rows = sorted(feed_rows(), key=lambda r: (r[2], r[0]))
     feed, out, ckpt = (str(tmp_path / x) for x in ("feed", "o", "c"))
